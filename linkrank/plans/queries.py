@@ -18,10 +18,12 @@ from linkrank.functions.ordering import number_rows
 from linkrank.operators import graph as G
 from linkrank.operators import lines as L
 from linkrank.operators import rank as R
+from linkrank.plans import jobs as J
 from linkrank.plans import ranking as P
 from linkrank.sources import state as S
 from linkrank.sources.tables import read_table, wiki_corpus
 from linkrank.storage import scratch_path
+from linkrank.streaming import feeds as SF
 
 
 def _graph(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,3 +279,71 @@ def write_ranking(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "ranking")
     S.write_ranking(rank_wiki_corpus(spark, folder), out)
     return S.read_ranking(spark, out)
+
+
+# Operational variants
+
+
+def rank_selected_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank the lines of every file the manifest lists, given as a path list."""
+    files = read_table(spark, folder, "corpus_files")
+    return J.rank_selected_files(wiki_corpus(spark, folder), files, files.select("path"))
+
+
+def resume_interrupted_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop the ranking after round four, then start it again to the end."""
+    corpus = wiki_corpus(spark, folder)
+    state_dir = scratch_path(spark, "ranking-state")
+    J.rank_resumable(corpus, state_dir, stop_after=4)
+    return J.rank_resumable(corpus, state_dir)
+
+
+def incremental_rank_refresh(
+    spark: SparkSession, folder: str, cutoff: str = "2026-11-15 00:00:00"
+) -> DataFrame:
+    """Rank the lines fetched before ``cutoff``, then merge in the rest and re-rank."""
+    corpus = wiki_corpus(spark, folder)
+    before = F.col("fetched_at") < F.lit(cutoff).cast("timestamp_ntz")
+    first = scratch_path(spark, "graph-state")
+    J.save_state(J.graph_state(corpus.where(before)), J.line_count(corpus.where(before)), first)
+    refreshed = scratch_path(spark, "graph-state")
+    J.refresh_state(spark, first, corpus.where(~before), refreshed)
+    return J.rank_state(spark, refreshed)
+
+
+# Streams, run to the end of the available input
+
+
+def _drain(query) -> None:
+    query.awaitTermination()
+    failure = query.exception()
+    if failure is not None:
+        raise RuntimeError(f"streaming query failed: {failure}")
+
+
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    return SF.line_stream(spark, folder, file_pattern="wiki_lines.parquet", files_per_batch=1)
+
+
+def stream_count_pages(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "stream-count")
+    _drain(SF.count_pages_stream(_feed(spark, folder), f"{root}/sink", f"{root}/checkpoint", True))
+    return SF.count_pages_view(spark, f"{root}/sink")
+
+
+def stream_link_graph_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "stream-graph")
+    _drain(SF.link_graph_upsert_stream(_feed(spark, folder), f"{root}/table", f"{root}/checkpoint", True))
+    return SF.link_graph_view(spark, f"{root}/table")
+
+
+def stream_missing_targets(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "stream-graph")
+    _drain(SF.link_graph_upsert_stream(_feed(spark, folder), f"{root}/table", f"{root}/checkpoint", True))
+    return SF.missing_targets_view(spark, f"{root}/table")
+
+
+def daily_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "stream-arrivals")
+    _drain(SF.arrivals_stream(_feed(spark, folder), f"{root}/log", f"{root}/checkpoint", True))
+    return SF.daily_arrivals_view(spark, f"{root}/log")

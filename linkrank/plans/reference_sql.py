@@ -237,3 +237,21 @@ sedges AS (SELECT s.page AS src, l.dst, len(s.links)::BIGINT AS out_degree
            FROM state s, unnest(s.links) AS l(dst) WHERE l.dst IN (SELECT page FROM state))
 """ + _rounds(6, start="SELECT page, rank FROM state", pages="spages", edges="sedges") + f"""
 SELECT row_number() OVER (ORDER BY {_ORDER})::BIGINT AS position, page, rank FROM r6"""
+
+# Variants whose result equals another query's.
+RANK_SELECTED_FILES_SQL = RANK_WIKI_CORPUS_SQL
+RESUME_INTERRUPTED_RANKING_SQL = RANK_WIKI_CORPUS_SQL
+INCREMENTAL_RANK_REFRESH_SQL = RANK_WIKI_CORPUS_SQL
+STREAM_COUNT_PAGES_SQL = COUNT_PAGES_SQL
+STREAM_MISSING_TARGETS_SQL = MISSING_LINK_TARGETS_SQL
+STREAM_LINK_GRAPH_UPSERT_SQL = _BASE + """
+SELECT page, arg_max(links, line_no) AS links, max(line_no) AS line_no FROM titled GROUP BY page"""
+DAILY_ARRIVALS_SQL = """
+WITH l AS (SELECT DISTINCT line_no, fetched_at FROM wiki_lines),
+s AS (SELECT line_no, fetched_at,
+             fetched_at > min(fetched_at) OVER (ORDER BY line_no DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS late
+      FROM l),
+per_rows AS (SELECT fetched_at::DATE AS day, count(*)::BIGINT AS rows FROM wiki_lines GROUP BY 1),
+per_lines AS (SELECT fetched_at::DATE AS day, count(*)::BIGINT AS lines,
+                     count(*) FILTER (WHERE late)::BIGINT AS late_lines FROM s GROUP BY 1)
+SELECT r.day, r.rows, l.lines, l.late_lines FROM per_rows r JOIN per_lines l ON l.day = r.day"""

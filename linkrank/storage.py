@@ -76,3 +76,22 @@ def require_absent(spark: SparkSession, path: str) -> None:
     """Raise before any work when an output folder already exists."""
     if path_exists(spark, path):
         raise FileExistsError(f"output path already exists: {path}")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write into ``path`` committed (it holds ``_SUCCESS``)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -1,6 +1,7 @@
 """Operational variants of the ranking job.
 
 * ``rank_selected_files``: rank only the lines of listed dump files.
+* ``rank_dump``: the whole job on delivered dump files.
 * ``rank_resumable``: the ranking with its state saved after every round in a
   state folder, so a stopped or failed run continues from the latest
   complete round instead of starting again.
@@ -25,6 +26,7 @@ from linkrank.operators import iterate
 from linkrank.operators.lines import titled_lines
 from linkrank.operators.rank import BASE, DAMPING, ROUNDS
 from linkrank.plans import ranking as P
+from linkrank.sources.text import dump_corpus
 from linkrank.storage import is_complete, list_folders, materialize
 
 
@@ -51,6 +53,11 @@ def rank_selected_files(
     return P.rank_corpus(corpus, **options)
 
 
+def rank_dump(spark: SparkSession, paths: str | list[str], **options) -> DataFrame:
+    """The whole ranking job on dump files: a comma list of paths, folders or globs."""
+    return P.rank_corpus(dump_corpus(spark, paths), unique_lines=True, **options)
+
+
 # Resumable ranking
 
 

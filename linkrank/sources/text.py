@@ -3,10 +3,10 @@
 The job takes a comma-separated list of paths, directories or globs. Hadoop
 picks the codec from the file extension (``.gz``, ``.bz2``), files whose
 name starts with ``_`` or ``.`` (markers, checksums) are skipped, and LF,
-CRLF and a lone CR each end a line. Invalid UTF-8 bytes become U+FFFD. A
-leading byte-order mark stays part of the first line, as it does in the
-line table, so that N and the titles are the same whichever way the
-corpus is delivered.
+CRLF and a lone CR each end a line. Invalid UTF-8 bytes become U+FFFD. The
+line reader drops a UTF-8 byte-order mark at the start of a file. That
+leaves titles and links unchanged; only a first line holding nothing but
+the mark would read as empty.
 
 Input order is path order and then line order within a file. Rows are
 tagged at the scan with their file, split offset and a per-partition row

@@ -68,9 +68,8 @@ def index_graph(graph: DataFrame, partitions: int | None = None, keep: tuple[str
     )
     lookup = pages.select(F.col("page").alias("_target"), F.col("pid").alias("dst"))
     occurrences = numbered.select(F.col("pid").alias("src"), F.explode("links").alias("_target"))
-    edges = materialize(
-        occurrences.join(lookup, "_target").select("src", "dst").repartition(n, "src")
-    )
+    resolved = write_scratch_table(occurrences.join(lookup, "_target").select("src", "dst"), "edges")
+    edges = materialize(resolved.repartition(n, "src"))
     return IndexedGraph(pages=pages, edges=edges, partitions=n, lists=numbered)
 
 

@@ -40,14 +40,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint that keeps the plan's partitioning and ordering.
+    """Reliable checkpoint that keeps the plan's hash partitioning and ordering.
 
     Used for the small, partitioned state of the ranking loop, where the
     co-partitioning of ranks, pages and edges is what saves a shuffle of the
-    edges every round.
+    edges every round. The checkpoint job is planned without adaptive
+    execution: an adaptive plan reports its partitioning as unknown, and the
+    checkpoint would then lose it. Work that needs adaptive skew handling is
+    done before, into a scratch table.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
 
 
 def write_scratch_table(df: DataFrame, name: str) -> DataFrame:

@@ -156,20 +156,22 @@ def rank_resumable(
 # Incremental refresh
 
 
-def graph_state(corpus: DataFrame) -> DataFrame:
-    """``page, links, line_no``: each title's winning list and the line it came from."""
-    titled = titled_lines(corpus)
-    return titled.groupBy("page").agg(
+def latest_lists(rows: DataFrame) -> DataFrame:
+    """``page, links, line_no``: for each page, the row with the greatest ``line_no``."""
+    return rows.groupBy("page").agg(
         F.max_by(F.struct("links", "line_no"), "line_no").alias("_w")
     ).select("page", F.col("_w.links").alias("links"), F.col("_w.line_no").alias("line_no"))
 
 
+def graph_state(corpus: DataFrame) -> DataFrame:
+    """``page, links, line_no``: each title's winning list and the line it came from."""
+    return latest_lists(titled_lines(corpus))
+
+
 def merge_graph_state(saved: DataFrame, arrived: DataFrame) -> DataFrame:
     """Merge two graph states; for each page the greater ``line_no`` wins."""
-    both = saved.select("page", "links", "line_no").unionByName(arrived.select("page", "links", "line_no"))
-    return both.groupBy("page").agg(
-        F.max_by(F.struct("links", "line_no"), "line_no").alias("_w")
-    ).select("page", F.col("_w.links").alias("links"), F.col("_w.line_no").alias("line_no"))
+    cols = ["page", "links", "line_no"]
+    return latest_lists(saved.select(*cols).unionByName(arrived.select(*cols)))
 
 
 def line_count(corpus: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ folder by ``foreachBatch``, plus a view that reads the committed state:
   streaming state store (``dropDuplicates``, no watermark, so late rows are
   never dropped); each batch commits how many new non-empty lines it saw.
 * ``link_graph_upsert_stream``: the link graph as a table keyed by page. Each
-  batch's winners are merged into the previous version (greatest line
-  number wins) and written as a new version, copy-on-write.
+  batch appends its own winners as a delta; every few batches the deltas are
+  folded into a snapshot. Reading the table merges the latest snapshot with
+  the later deltas, the greatest line number winning.
 * ``missing_targets_view``: wanted pages over the current graph version, so
   replaced link lists and newly arrived titles are accounted for.
 * ``arrivals_stream``: every arriving row's line number and arrival time,
@@ -33,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linkrank.operators.graph import link_edges, missing_link_targets
 from linkrank.operators.lines import as_corpus, late_lines
-from linkrank.plans.jobs import graph_state, merge_graph_state
+from linkrank.plans.jobs import graph_state, latest_lists
 from linkrank.sources.tables import SCHEMAS
 from linkrank.storage import is_complete, list_folders
 
@@ -123,40 +124,54 @@ def count_pages_view(spark: SparkSession, sink: str) -> DataFrame:
 _GRAPH_SCHEMA = "page string, links array<string>, line_no bigint"
 
 
-def graph_version(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """The latest committed graph version (below batch ``before`` when given)."""
-    done = committed_batches(spark, table)
-    ids = [b for b in done if before is None or b < before]
-    if not ids:
-        return None
-    return spark.read.schema(_GRAPH_SCHEMA).parquet(done[max(ids)])
+def graph_as_of(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
+    """The graph after batch ``upto`` (default: the latest committed batch).
+
+    The latest snapshot at or before ``upto`` is merged with the deltas of the
+    batches after it: one aggregation over at most ``compact_every`` deltas
+    on top of the snapshot.
+    """
+    snapshots = committed_batches(spark, f"{table}/snapshots")
+    deltas = committed_batches(spark, f"{table}/deltas")
+    done = [b for b in snapshots if upto is None or b <= upto]
+    since = max(done) if done else -1
+    paths = [snapshots[since]] if done else []
+    paths += [p for b, p in sorted(deltas.items()) if b > since and (upto is None or b <= upto)]
+    if not paths:
+        return spark.createDataFrame([], _GRAPH_SCHEMA)
+    parts = spark.read.schema(_GRAPH_SCHEMA).parquet(*paths)
+    return latest_lists(parts)
 
 
 def link_graph_upsert_stream(
-    stream: DataFrame, table: str, checkpoint: str, available_now: bool = False
+    stream: DataFrame,
+    table: str,
+    checkpoint: str,
+    available_now: bool = False,
+    compact_every: int = 8,
 ) -> StreamingQuery:
-    """Merge each batch's titled lines into the graph table keyed by page.
+    """Upsert each batch's titled lines into the graph table keyed by page.
 
-    A page's row changes only for a line with a greater line number, so late
+    A batch writes only its own winners (one row per title it carries) as a
+    delta, so its cost follows the batch, not the graph. Every
+    ``compact_every`` batches the deltas are folded into a new snapshot. A
+    page's row changes only for a line with a greater line number, so late
     lines with smaller numbers and redelivered copies change nothing.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in committed_batches(spark, table):
-            return
-        arrived = graph_state(as_corpus(batch))
-        current = graph_version(spark, table, before=batch_id)
-        merged = arrived if current is None else merge_graph_state(current, arrived)
-        commit_batch(merged, table, batch_id)
+        commit_batch(graph_state(as_corpus(batch)), f"{table}/deltas", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            if batch_id not in committed_batches(spark, f"{table}/snapshots"):
+                commit_batch(graph_as_of(spark, table, batch_id), f"{table}/snapshots", batch_id)
 
     return _start(stream, handle, checkpoint, available_now)
 
 
 def link_graph_view(spark: SparkSession, table: str) -> DataFrame:
     """The current graph table: ``page, links, line_no``."""
-    current = graph_version(spark, table)
-    return spark.createDataFrame([], _GRAPH_SCHEMA) if current is None else current
+    return graph_as_of(spark, table)
 
 
 def missing_targets_view(spark: SparkSession, table: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from linkrank.operators import graph as G
 from linkrank.operators import lines as L
+from linkrank.plans import jobs as J
 from linkrank.storage import scratch_path
 from linkrank.streaming import feeds as SF
 
@@ -61,9 +62,12 @@ def test_stream_count_matches_batch(spark, feed):
     assert got == L.count_pages(L.as_corpus(_all_rows(spark))).first()["n_pages"] == 6
 
 
-def test_stream_graph_upsert_matches_batch(spark, feed):
+@pytest.mark.parametrize("compact_every", [1, 2, 8])
+def test_stream_graph_upsert_matches_batch(spark, feed, compact_every):
     root = scratch_path(spark, "test-graph")
-    q = SF.link_graph_upsert_stream(_stream(spark, feed), f"{root}/table", f"{root}/cp", available_now=True)
+    q = SF.link_graph_upsert_stream(
+        _stream(spark, feed), f"{root}/table", f"{root}/cp", available_now=True, compact_every=compact_every
+    )
     q.awaitTermination()
     got = {r["page"]: r["links"] for r in SF.link_graph_view(spark, f"{root}/table").collect()}
     want = {r["page"]: r["links"] for r in G.link_graph(L.as_corpus(_all_rows(spark))).collect()}
@@ -74,6 +78,30 @@ def test_stream_graph_upsert_matches_batch(spark, feed):
     assert missing == set()
 
 
+def test_restart_continues_without_doubling(spark):
+    feed = scratch_path(spark, "test-feed-restart")
+    root = scratch_path(spark, "test-restart")
+
+    def run():
+        stream = SF.line_stream(spark, feed, files_per_batch=1)
+        SF.link_graph_upsert_stream(
+            stream, f"{root}/table", f"{root}/cp", available_now=True, compact_every=2
+        ).awaitTermination()
+        SF.count_pages_stream(stream, f"{root}/count", f"{root}/cp-count", available_now=True).awaitTermination()
+
+    # The first delivery arrives and is processed; the query stops; the rest
+    # arrives and the same query, from the same checkpoint, picks it up.
+    spark.createDataFrame(DELIVERIES[0], SCHEMA).coalesce(1).write.parquet(f"{feed}/delivery=0")
+    run()
+    for k in (1, 2):
+        spark.createDataFrame(DELIVERIES[k], SCHEMA).coalesce(1).write.parquet(f"{feed}/delivery={k}")
+    run()
+    got = {r["page"]: (r["links"], r["line_no"]) for r in SF.link_graph_view(spark, f"{root}/table").collect()}
+    want = {r["page"]: (r["links"], r["line_no"]) for r in J.graph_state(L.as_corpus(_all_rows(spark))).collect()}
+    assert got == want
+    assert SF.count_pages_view(spark, f"{root}/count").first()["n_pages"] == 6
+
+
 def test_replayed_batch_writes_nothing(spark):
     root = scratch_path(spark, "test-commit")
     df = spark.createDataFrame([(1,)], "x long")

@@ -12,7 +12,7 @@ that are not pages, and it is taken before unknown targets are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.lines import titled_lines
@@ -75,6 +75,30 @@ def missing_link_targets(edges: DataFrame, graph: DataFrame) -> DataFrame:
     )
 
 
+def title_key(title: Column) -> Column:
+    """Loose form of a title: before any ``|`` label and ``#`` section, spaces
+    and underscores collapsed, trimmed, lower case."""
+    bare = F.substring_index(F.substring_index(title, "|", 1), "#", 1)
+    return F.lower(F.trim(F.regexp_replace(bare, F.lit("[ _\t]+"), F.lit(" "))))
+
+
+def near_miss_links(edges: DataFrame, graph: DataFrame) -> DataFrame:
+    """Missing targets that name an existing page but for label, section, spacing or case.
+
+    One row per (target, page) whose loose forms agree, with the target's
+    edge count and distinct linking pages: rank the exact matching rule
+    loses, and the page it was meant for. Targets are counted first (per
+    pair, then per target), so only distinct targets meet the pages.
+    """
+    keyed_pages = graph.select("page", title_key(F.col("page")).alias("_key"))
+    missing = missing_link_targets(edges, graph).withColumn("_key", title_key(F.col("target")))
+    return (
+        missing.where(F.col("_key") != "")
+        .join(keyed_pages, "_key")
+        .select("target", "page", "n_links", "n_sources")
+    )
+
+
 def in_degree(graph: DataFrame, resolved: DataFrame) -> DataFrame:
     """Inbound edges and distinct linking pages of every page, zeros included."""
     per_pair = resolved.groupBy("dst", "src").agg(F.count(F.lit(1)).alias("_n"))

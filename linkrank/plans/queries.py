@@ -127,6 +127,12 @@ def missing_link_targets(spark: SparkSession, folder: str) -> DataFrame:
     return G.missing_link_targets(edges, graph)
 
 
+def near_miss_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Wanted targets that would reach a page if labels, sections, spacing and case were ignored."""
+    graph, edges = _edges(spark, folder)
+    return G.near_miss_links(edges, graph)
+
+
 def in_degree(spark: SparkSession, folder: str) -> DataFrame:
     graph, edges = _edges(spark, folder)
     return G.in_degree(graph, G.resolve_links(edges, graph))

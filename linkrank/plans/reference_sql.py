@@ -85,6 +85,14 @@ RESOLVE_LINKS_SQL = _BASE + " SELECT src, idx, dst, out_degree FROM resolved"
 MISSING_LINK_TARGETS_SQL = _BASE + """
 SELECT dst AS target, count(*)::BIGINT AS n_links, count(DISTINCT src)::BIGINT AS n_sources
 FROM edges WHERE dst NOT IN (SELECT page FROM graph) GROUP BY dst"""
+_KEY = "lower(trim(regexp_replace(split_part(split_part({0}, '|', 1), '#', 1), '[ _\\t]+', ' ', 'g')))"
+NEAR_MISS_LINKS_SQL = _BASE + f"""
+, missing AS (
+  SELECT dst AS target, count(*)::BIGINT AS n_links, count(DISTINCT src)::BIGINT AS n_sources
+  FROM edges WHERE dst NOT IN (SELECT page FROM graph) GROUP BY dst)
+SELECT m.target, g.page, m.n_links, m.n_sources
+FROM missing m JOIN graph g ON {_KEY.format('m.target')} = {_KEY.format('g.page')}
+WHERE {_KEY.format('m.target')} <> ''"""
 IN_DEGREE_SQL = _BASE + " SELECT page, in_links, in_sources FROM indeg"
 ORPHAN_PAGES_SQL = _BASE + """
 SELECT page, len(links)::BIGINT AS out_degree FROM graph WHERE page NOT IN (SELECT dst FROM resolved)"""

@@ -143,3 +143,20 @@ def test_hot_title_reduces_to_one_list(spark):
     hot = graph.where("page = 'Hot'").collect()
     assert len(hot) == 1 and hot[0]["links"] == ["P2997"]
     assert graph.count() == 1 + 2000
+
+
+def test_near_miss_links(spark):
+    lines = [
+        "<title>Main Index</title> [[main index]] [[Main_Index#History]] [[ Main  Index |x]]",
+        "<title>Other</title> [[Main Index]] [[#Top]] [[Nowhere]] [[main index]]",
+        "<title> </title> [[ ]]",
+    ]
+    corpus = corpus_of(spark, lines)
+    graph = G.link_graph(corpus)
+    got = {(r["target"], r["page"]): (r["n_links"], r["n_sources"]) for r in G.near_miss_links(G.link_edges(graph), graph).collect()}
+    # Exact targets ("Main Index", " ") are not missing; "#Top" has an empty loose form.
+    assert got == {
+        ("main index", "Main Index"): (2, 2),
+        ("Main_Index#History", "Main Index"): (1, 1),
+        (" Main  Index |x", "Main Index"): (1, 1),
+    }

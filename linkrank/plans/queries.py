@@ -317,6 +317,13 @@ def incremental_rank_refresh(
     return J.rank_state(spark, refreshed)
 
 
+def rank_movers(spark: SparkSession, folder: str, cutoff: str = "2026-11-15 00:00:00") -> DataFrame:
+    """Places gained or lost by every page once the lines fetched from ``cutoff`` on are ranked in."""
+    corpus = wiki_corpus(spark, folder)
+    before = P.rank_corpus(corpus.where(F.col("fetched_at") < F.lit(cutoff).cast("timestamp_ntz")))
+    return P.rank_movers(before, P.rank_corpus(corpus))
+
+
 # Streams, run to the end of the available input
 
 

@@ -279,6 +279,25 @@ def strongest_inbound_source(prepared: Prepared, rounds: int = ROUNDS - 1) -> Da
     )
 
 
+def rank_movers(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How each page's published place changed between two rankings.
+
+    ``before`` and ``after`` are published rankings (``position, page,
+    rank``). Every page of either side is kept: ``moved`` is the positions
+    gained (before minus after), NULL for a page on one side only.
+    """
+    old = before.select("page", F.col("position").alias("position_before"), F.col("rank").alias("rank_before"))
+    new = after.select("page", F.col("position").alias("position_after"), F.col("rank").alias("rank_after"))
+    return old.join(new, "page", "full_outer").select(
+        "page",
+        "position_before",
+        "position_after",
+        "rank_before",
+        "rank_after",
+        (F.col("position_before") - F.col("position_after")).alias("moved"),
+    )
+
+
 def approx_rank_quantiles(ranks: DataFrame, accuracy: int = 100_000) -> DataFrame:
     """Greenwald-Khanna quantiles 0.5, 0.9, 0.99 and 0.999 of the ranks."""
     qs = [0.5, 0.9, 0.99, 0.999]

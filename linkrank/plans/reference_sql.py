@@ -263,3 +263,12 @@ per_rows AS (SELECT fetched_at::DATE AS day, count(*)::BIGINT AS rows FROM wiki_
 per_lines AS (SELECT fetched_at::DATE AS day, count(*)::BIGINT AS lines,
                      count(*) FILTER (WHERE late)::BIGINT AS late_lines FROM s GROUP BY 1)
 SELECT r.day, r.rows, l.lines, l.late_lines FROM per_rows r JOIN per_lines l ON l.day = r.day"""
+
+# Both rankings of the movers report: lines fetched before the cutoff, and all lines.
+_BEFORE_SQL = RANK_WIKI_CORPUS_SQL.replace(
+    "FROM wiki_lines", "FROM wiki_lines WHERE fetched_at < TIMESTAMP '2026-11-15 00:00:00'", 1
+)
+RANK_MOVERS_SQL = f"""
+SELECT coalesce(b.page, a.page) AS page, b.position AS position_before, a.position AS position_after,
+       b.rank AS rank_before, a.rank AS rank_after, b.position - a.position AS moved
+FROM ({_BEFORE_SQL}) b FULL OUTER JOIN ({RANK_WIKI_CORPUS_SQL}) a ON a.page = b.page"""

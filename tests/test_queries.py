@@ -32,7 +32,7 @@ NAMES = [
     "rank_report", "rank_mass_summary", "strongest_inbound_source", "file_profile",
     "late_lines", "redelivered_lines", "split_page_lines", "stream_count_pages",
     "stream_link_graph_upsert", "stream_missing_targets", "daily_arrivals",
-    "incremental_rank_refresh",
+    "incremental_rank_refresh", "rank_movers",
 ]
 
 

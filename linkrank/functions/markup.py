@@ -49,3 +49,8 @@ def clean_links(spans: Column) -> Column:
 def links(line: Column) -> Column:
     """The cleaned link list of a line, repeats kept, empty array when none."""
     return clean_links(raw_links(line))
+
+
+def namespace_of(title: Column) -> Column:
+    """Text before the first ':' of a title (``Category``, ``File``...), or '' when it has none."""
+    return F.when(F.instr(title, ":") > 0, F.substring_index(title, ":", 1)).otherwise(F.lit(""))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.functions import markup
 from linkrank.operators.lines import titled_lines
 
 
@@ -158,6 +159,27 @@ def reciprocal_link_pairs(graph: DataFrame) -> DataFrame:
     return forward.join(backward, ["page_a", "page_b"])
 
 
+def namespace_link_matrix(edges: DataFrame, graph: DataFrame) -> DataFrame:
+    """Link occurrences from each title namespace to each, and how many reach a page.
+
+    Edges are flagged as resolved by a left join to the pages, then counted
+    per namespace pair: a handful of groups, aggregated partially before the
+    shuffle however many edges there are.
+    """
+    flagged = edges.join(
+        graph.select(F.col("page").alias("_page"), F.lit(True).alias("_is_page")),
+        F.col("dst") == F.col("_page"),
+        "left",
+    )
+    return flagged.groupBy(
+        markup.namespace_of(F.col("src")).alias("source_namespace"),
+        markup.namespace_of(F.col("dst")).alias("target_namespace"),
+    ).agg(
+        F.count(F.lit(1)).cast("long").alias("links"),
+        F.count("_is_page").cast("long").alias("resolved_links"),
+    )
+
+
 def out_degree_histogram(graph: DataFrame) -> DataFrame:
     """Number of pages per out-degree value."""
     return out_degree(graph).groupBy("out_degree").agg(F.count(F.lit(1)).cast("long").alias("pages"))

@@ -156,6 +156,12 @@ def graph_profile(spark: SparkSession, folder: str) -> DataFrame:
     return G.graph_profile(corpus, G.link_graph(corpus))
 
 
+def namespace_link_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between title namespaces, and how many of them reach a page."""
+    graph, edges = _edges(spark, folder)
+    return G.namespace_link_matrix(edges, graph)
+
+
 def out_degree_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return G.out_degree_histogram(_graph(spark, folder))
 

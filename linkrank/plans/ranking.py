@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions import markup
+from linkrank.functions.markup import namespace_of
 from linkrank.functions.ordering import RELATIVE_TIE, number_rows, rank_order, tie_key
 from linkrank.operators import iterate
 from linkrank.operators.graph import graph_from_titled
@@ -193,11 +194,6 @@ def top_ranked(ranks: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-def namespace_of(page: Column) -> Column:
-    """Text before the first ':' of a title, or '' when it has none."""
-    return F.when(F.instr(page, ":") > 0, F.substring_index(page, ":", 1)).otherwise(F.lit(""))
-
-
 def rank_by_namespace(ranks: DataFrame) -> DataFrame:
     """Pages, rank sum, largest rank and top page per title namespace."""
     best = F.min(F.struct((-tie_key(F.col("rank"))).alias("k"), F.col("page").alias("p")))

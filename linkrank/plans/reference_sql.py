@@ -93,6 +93,11 @@ NEAR_MISS_LINKS_SQL = _BASE + f"""
 SELECT m.target, g.page, m.n_links, m.n_sources
 FROM missing m JOIN graph g ON {_KEY.format('m.target')} = {_KEY.format('g.page')}
 WHERE {_KEY.format('m.target')} <> ''"""
+_NS = "CASE WHEN strpos({0}, ':') > 0 THEN split_part({0}, ':', 1) ELSE '' END"
+NAMESPACE_LINK_MATRIX_SQL = _BASE + f"""
+SELECT {_NS.format('src')} AS source_namespace, {_NS.format('dst')} AS target_namespace,
+       count(*)::BIGINT AS links, count(*) FILTER (WHERE dst IN (SELECT page FROM graph))::BIGINT AS resolved_links
+FROM edges GROUP BY 1, 2"""
 IN_DEGREE_SQL = _BASE + " SELECT page, in_links, in_sources FROM indeg"
 ORPHAN_PAGES_SQL = _BASE + """
 SELECT page, len(links)::BIGINT AS out_degree FROM graph WHERE page NOT IN (SELECT dst FROM resolved)"""

@@ -22,8 +22,10 @@ NAMES = [
     "nonempty_lines", "count_pages", "extract_titles", "extract_links", "clean_links",
     "page_links", "link_graph", "untitled_link_lines", "duplicate_titles",
     "multi_title_lines", "out_degree", "link_edges", "dangling_pages", "resolve_links",
-    "missing_link_targets", "near_miss_links", "in_degree", "orphan_pages", "self_linking_pages",
-    "reciprocal_link_pairs", "graph_profile", "out_degree_histogram", "most_linked_pages",
+    "missing_link_targets", "near_miss_links", "in_degree", "orphan_pages",
+    "self_linking_pages",
+    "reciprocal_link_pairs", "graph_profile", "out_degree_histogram", "namespace_link_matrix",
+    "most_linked_pages",
     "write_link_graph", "read_link_graph", "validate_state_lines", "write_ranking",
     "rank_wiki_corpus", "build_link_graph", "resume_ranking_from_state",
     "sort_state_ranking", "resume_interrupted_ranking", "rank_selected_files",

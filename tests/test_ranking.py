@@ -6,7 +6,6 @@ import math
 
 import brute
 import pytest
-from pyspark.sql import functions as F
 
 from linkrank.operators import graph as G
 from linkrank.operators import lines as L
@@ -182,3 +181,38 @@ def test_reports(corpus, expected):
                 if t not in best or share > best[t][0] + 1e-15 or (close(share, best[t][0]) and q < best[t][1]):
                     best[t] = (share, q)
     assert strongest == {t: q for t, (_, q) in best.items()}
+
+
+def test_hub_skew_split_keeps_results(spark):
+    # One target receives most edges and one title sits on a third of the
+    # lines; broadcast joins are off and skew splitting is forced, so the
+    # hub's partitions are split by adaptive execution.
+    lines = []
+    for i in range(1500):
+        if i % 3 == 0:
+            lines.append((i, f"<title>Sandbox</title> [[Hub]] [[P{i + 1}]]"))
+        else:
+            lines.append((i, f"<title>P{i}</title> [[Hub]] [[Hub]] [[P{(i * 7) % 1500}]]"))
+    lines.append((1500, "<title>Hub</title> [[Sandbox]]"))
+    g, n = brute.graph(lines), brute.line_count(lines)
+    want = brute.rank(g, n)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        corpus = L.as_corpus(spark.createDataFrame(lines, "line_no long, line string").repartition(6))
+        got = {r["page"]: r["rank"] for r in P.rank_corpus(corpus).collect()}
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert set(got) == set(want)
+    assert all(close(got[p], v) for p, v in want.items())

@@ -144,7 +144,7 @@ def multi_title_lines(corpus: DataFrame) -> DataFrame:
     )
 
 
-def split_page_lines(corpus: DataFrame) -> DataFrame:
+def split_page_lines(corpus: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """Titled lines without links whose next line has links but no title.
 
     "Next" is the smallest greater ``line_no``. It is found inside bounded
@@ -156,7 +156,7 @@ def split_page_lines(corpus: DataFrame) -> DataFrame:
         .select("line_no", "titles", "n_links")
         .dropDuplicates(["line_no"])
         .withColumn("_has_title", F.size("titles") > 0)
-        .withColumn("_blk", block_of(F.col("line_no"), BLOCK_BITS))
+        .withColumn("_blk", block_of(F.col("line_no"), block_bits))
     )
     in_block = Window.partitionBy("_blk").orderBy("line_no")
     nxt = F.struct(
@@ -192,7 +192,7 @@ def redelivered_lines(corpus: DataFrame) -> DataFrame:
     )
 
 
-def late_lines(corpus: DataFrame) -> DataFrame:
+def late_lines(corpus: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """Lines fetched after some line with a greater ``line_no``.
 
     ``delay_us`` is the gap to the earliest fetch among all greater line
@@ -202,7 +202,7 @@ def late_lines(corpus: DataFrame) -> DataFrame:
     lines = (
         corpus.select("line_no", "fetched_at")
         .dropDuplicates(["line_no"])
-        .withColumn("_blk", block_of(F.col("line_no"), BLOCK_BITS))
+        .withColumn("_blk", block_of(F.col("line_no"), block_bits))
     )
     later_in_block = (
         Window.partitionBy("_blk")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import brute
+import pytest
 from conftest import corpus_of
 from pyspark.sql import functions as F
 
@@ -160,3 +161,35 @@ def test_near_miss_links(spark):
         ("Main_Index#History", "Main Index"): (1, 1),
         (" Main  Index |x", "Main Index"): (1, 1),
     }
+
+
+@pytest.mark.parametrize("bits", [1, 2, 20])
+def test_block_scans_across_block_edges(spark, bits):
+    # Line numbers with gaps, so that "next line" and "later lines" cross
+    # block edges and skip empty blocks.
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 10, 1)
+    numbers = [0, 1, 3, 4, 9, 10, 17, 30, 31, 33]
+    texts = {
+        0: "<title>A</title> no links", 1: "untitled [[X]]", 3: "<title>B</title>",
+        4: "<title>C</title>", 9: "more [[Y]] [[Z]]", 10: "<title>D</title>",
+        17: "plain [[W]]", 30: "<title>E</title>", 31: "<title>F</title> [[A]]", 33: "<title>G</title>",
+    }
+    hours = {0: 5, 1: 1, 3: 7, 4: 2, 9: 9, 10: 3, 17: 8, 30: 4, 31: 6, 33: 5}
+    rows = [(n, texts[n], t0 + dt.timedelta(hours=hours[n])) for n in numbers]
+    corpus = L.as_corpus(spark.createDataFrame(rows, "line_no long, line string, fetched_at timestamp_ntz"))
+    split = {(r["line_no"], r["next_line_no"], r["lost_links"]) for r in L.split_page_lines(corpus, bits).collect()}
+    want = set()
+    for i, n in enumerate(numbers[:-1]):
+        nxt = numbers[i + 1]
+        if brute.titles(texts[n]) and not brute.links(texts[n]) and not brute.titles(texts[nxt]) and brute.links(texts[nxt]):
+            want.add((n, nxt, len(brute.links(texts[nxt]))))
+    assert split == want == {(0, 1, 1), (4, 9, 2), (10, 17, 1)}
+    late = {(r["line_no"], r["delay_us"]) for r in L.late_lines(corpus, bits).collect()}
+    want_late = set()
+    for n in numbers:
+        later = [hours[m] for m in numbers if m > n]
+        if later and hours[n] > min(later):
+            want_late.add((n, (hours[n] - min(later)) * 3600 * 10**6))
+    assert late == want_late

@@ -5,6 +5,8 @@
 * ``rank_resumable``: the ranking with its state saved after every round in a
   state folder, so a stopped or failed run continues from the latest
   complete round instead of starting again.
+* ``write_round_states``: the saved-state text after every round, one
+  folder per round, for audit or to resume from any round.
 * ``graph_state``, ``refresh_state`` and ``rank_state``: keep the link graph and the line count
   as a saved state, merge newly arrived lines into it, and rank from the
   merged state without re-reading the old lines.
@@ -26,6 +28,7 @@ from linkrank.operators import iterate
 from linkrank.operators.lines import titled_lines
 from linkrank.operators.rank import BASE, DAMPING, ROUNDS
 from linkrank.plans import ranking as P
+from linkrank.sources.state import write_link_graph
 from linkrank.sources.text import dump_corpus
 from linkrank.storage import is_complete, list_folders, materialize
 
@@ -153,6 +156,32 @@ def rank_resumable(
     return P.publish(iterate.named(ig, ranks))
 
 
+def write_round_states(
+    prepared: P.Prepared,
+    folder: str,
+    rounds: int = ROUNDS,
+    damping: float = DAMPING,
+    base: float = BASE,
+) -> list[str]:
+    """Write the saved state after rounds 0..rounds as ``<folder>/round-NNNN`` text.
+
+    Each folder holds ``page<TAB>links#####rank`` lines that
+    :func:`linkrank.sources.state.read_link_graph` reads back. The link
+    lists are laid out by page id once, so each round's state is a join
+    without a shuffle. Returns the round folders in order.
+    """
+    ig = prepared.graph
+    lists = materialize(ig.lists.select("pid", "page", "links").repartition(ig.partitions, "pid"))
+    history = iterate.iterate(ig, prepared.start(), rounds, damping, base)
+    paths = []
+    for k, ranks in enumerate(history):
+        path = f"{folder.rstrip('/')}/round-{k:04d}"
+        state = ranks.select("pid", "rank").join(lists, "pid").select("page", "links", "rank")
+        write_link_graph(state, path)
+        paths.append(path)
+    return paths
+
+
 # Incremental refresh
 
 

@@ -293,6 +293,16 @@ def write_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return S.read_ranking(spark, out)
 
 
+def rank_state_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved state after each of rounds 0..10, written as text and read back."""
+    out = scratch_path(spark, "round-states")
+    paths = J.write_round_states(_prepared(spark, folder), out)
+    lines = S.read_state_files(spark, paths).withColumn(
+        "round", F.regexp_extract("part_file", r"/round-(\d+)/", 1).cast("int")
+    )
+    return S.read_link_graph(lines, by=("round",)).select("page", "round", "links", "rank")
+
+
 # Operational variants
 
 

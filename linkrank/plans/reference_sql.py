@@ -210,6 +210,14 @@ WHERE strpos(page, chr(9)) = 0 AND strpos(page, chr(10)) = 0 AND strpos(page, ch
   AND len(list_filter(links, lambda x: x = '' OR strpos(x, '@@@@@') > 0 OR strpos(x, chr(10)) > 0
       OR strpos(x, chr(13)) > 0 OR starts_with(x, '@') OR suffix(x, '@'))) = 0"""
 
+_WRITABLE = """strpos(g.page, chr(9)) = 0 AND strpos(g.page, chr(10)) = 0 AND strpos(g.page, chr(13)) = 0
+  AND len(list_filter(g.links, lambda x: x = '' OR strpos(x, '@@@@@') > 0 OR strpos(x, chr(10)) > 0
+      OR strpos(x, chr(13)) > 0 OR starts_with(x, '@') OR suffix(x, '@'))) = 0"""
+RANK_STATE_ROUNDS_SQL = _BASE + _rounds(10) + " " + " UNION ALL ".join(
+    f"SELECT g.page, {k} AS round, g.links, r.rank FROM graph g JOIN r{k} r ON r.page = g.page WHERE {_WRITABLE}"
+    for k in range(11)
+)
+
 _STATE = r"""
 WITH d AS (SELECT DISTINCT line_no, part_file, line FROM rank_state_lines),
 t AS (SELECT line_no, part_file, line,

@@ -74,18 +74,23 @@ def parse_state_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _winners(parsed: DataFrame) -> DataFrame:
+def _winners(parsed: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     readable = parsed.where(F.col("reason").isNull())
-    return readable.groupBy("page").agg(
+    return readable.groupBy(*by, "page").agg(
         F.max_by(F.struct("links", "rank"), "line_no").alias("_w"),
         F.max("line_no").alias("_last"),
     )
 
 
-def read_link_graph(lines: DataFrame) -> DataFrame:
-    """Saved state lines (``line_no, line``) to ``page, links, rank``."""
-    w = _winners(parse_state_lines(lines.select("line_no", "line")))
-    return w.select("page", F.col("_w.links").alias("links"), F.col("_w.rank").alias("rank"))
+def read_link_graph(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Saved state lines (``line_no, line``) to ``page, links, rank``.
+
+    ``by`` names columns of ``lines`` that tell several states apart (such as
+    a round number); pages are then resolved within each state and the
+    columns are kept in front.
+    """
+    w = _winners(parse_state_lines(lines.select("line_no", "line", *by)), by)
+    return w.select(*by, "page", F.col("_w.links").alias("links"), F.col("_w.rank").alias("rank"))
 
 
 def validate_state_lines(lines: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ NAMES = [
     "reciprocal_link_pairs", "graph_profile", "out_degree_histogram", "namespace_link_matrix",
     "most_linked_pages",
     "write_link_graph", "read_link_graph", "validate_state_lines", "write_ranking",
+    "rank_state_rounds",
     "rank_wiki_corpus", "build_link_graph", "resume_ranking_from_state",
     "sort_state_ranking", "resume_interrupted_ranking", "rank_selected_files",
     "initial_ranks", "rank_contributions", "inbound_rank", "rank_step", "pagerank_rounds",

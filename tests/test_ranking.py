@@ -216,3 +216,17 @@ def test_hub_skew_split_keeps_results(spark):
                 spark.conf.set(k, v)
     assert set(got) == set(want)
     assert all(close(got[p], v) for p, v in want.items())
+
+
+def test_round_states_read_back(spark, corpus, expected):
+    g, n, _ = expected
+    folder = scratch_path(spark, "test-round-states")
+    paths = J.write_round_states(P.prepare(corpus), folder, rounds=3)
+    assert [p.rsplit("/", 1)[1] for p in paths] == ["round-0000", "round-0001", "round-0002", "round-0003"]
+    from linkrank.sources import state as S
+
+    for k, path in enumerate(paths):
+        back = {r["page"]: (r["links"], r["rank"]) for r in S.read_link_graph(S.read_state_files(spark, [path])).collect()}
+        want = brute.rank(g, n, rounds=k)
+        assert {p: lst for p, (lst, _) in back.items()} == g
+        assert all(close(rank, want[p]) for p, (_, rank) in back.items())

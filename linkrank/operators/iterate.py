@@ -64,34 +64,40 @@ def index_graph(graph: DataFrame, partitions: int | None = None, keep: tuple[str
     pages = materialize(
         numbered.select(
             "pid", "page", F.size("links").cast("long").alias("out_degree"), *keep
-        ).repartition(n, "pid")
+        ).repartition(n, "pid"),
+        n,
     )
     lookup = pages.select(F.col("page").alias("_target"), F.col("pid").alias("dst"))
     occurrences = numbered.select(F.col("pid").alias("src"), F.explode("links").alias("_target"))
     resolved = write_scratch_table(occurrences.join(lookup, "_target").select("src", "dst"), "edges")
-    edges = materialize(resolved.repartition(n, "src"))
+    edges = materialize(resolved.repartition(n, "src"), n)
     return IndexedGraph(pages=pages, edges=edges, partitions=n, lists=numbered)
 
 
 def start(ig: IndexedGraph, rank: Column) -> DataFrame:
     """Round-zero ranks from an expression over ``pages`` columns."""
-    return _with_share(ig.pages.select("pid", "out_degree", rank.alias("rank")))
+    return materialize(_share_of(ig.pages.select("pid", "out_degree", rank.alias("rank"))), ig.partitions)
 
 
-def _with_share(df: DataFrame) -> DataFrame:
+def _share_of(df: DataFrame) -> DataFrame:
     share = F.when(F.col("out_degree") > 0, F.col("rank") / F.col("out_degree"))
-    return materialize(df.select("pid", "rank", share.alias("share")))
+    return df.select("pid", "rank", share.alias("share"))
 
 
-def step(ig: IndexedGraph, ranks: DataFrame, damping: float = DAMPING, base: float = BASE) -> DataFrame:
-    """One synchronous round; returns the checkpointed new ranks."""
+def next_ranks(ig: IndexedGraph, ranks: DataFrame, damping: float = DAMPING, base: float = BASE) -> DataFrame:
+    """The plan of one synchronous round: ``pid, rank, share``, not yet materialized."""
     sent = ig.edges.join(ranks.select("pid", "share").hint("shuffle_hash"), F.col("src") == F.col("pid"))
     inbound = sent.groupBy("dst").agg(F.sum("share").alias("_in"))
     nxt = ig.pages.select("pid", "out_degree").join(
         inbound.hint("shuffle_hash"), F.col("pid") == F.col("dst"), "left"
     )
     rank = F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(base)
-    return _with_share(nxt.select("pid", "out_degree", rank.alias("rank")))
+    return _share_of(nxt.select("pid", "out_degree", rank.alias("rank")))
+
+
+def step(ig: IndexedGraph, ranks: DataFrame, damping: float = DAMPING, base: float = BASE) -> DataFrame:
+    """One synchronous round; returns the checkpointed new ranks."""
+    return materialize(next_ranks(ig, ranks, damping, base), ig.partitions)
 
 
 def iterate(

@@ -127,8 +127,8 @@ def rank_resumable(
     spark = corpus.sparkSession
     graph_dir = _latest_graph(spark, state_dir) or _save_graph(corpus, state_dir, partitions, unique_lines)
     n = partitions or iterate.default_partitions(corpus)
-    pages = materialize(spark.read.parquet(f"{graph_dir}/pages").repartition(n, "pid"))
-    edges = materialize(spark.read.parquet(f"{graph_dir}/edges").repartition(n, "src"))
+    pages = materialize(spark.read.parquet(f"{graph_dir}/pages").repartition(n, "pid"), n)
+    edges = materialize(spark.read.parquet(f"{graph_dir}/edges").repartition(n, "src"), n)
     ig = iterate.IndexedGraph(pages=pages, edges=edges, partitions=n, lists=pages)
     latest = _latest_round(spark, graph_dir)
     if latest is None:
@@ -143,7 +143,8 @@ def rank_resumable(
             "pid",
             "rank",
             F.when(F.col("out_degree") > 0, F.col("rank") / F.col("out_degree")).alias("share"),
-        )
+        ),
+        n,
     )
     while k < rounds:
         if stop_after is not None and k >= stop_after:
@@ -171,7 +172,7 @@ def write_round_states(
     without a shuffle. Returns the round folders in order.
     """
     ig = prepared.graph
-    lists = materialize(ig.lists.select("pid", "page", "links").repartition(ig.partitions, "pid"))
+    lists = materialize(ig.lists.select("pid", "page", "links").repartition(ig.partitions, "pid"), ig.partitions)
     history = iterate.iterate(ig, prepared.start(), rounds, damping, base)
     paths = []
     for k, ranks in enumerate(history):

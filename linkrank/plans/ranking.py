@@ -149,7 +149,8 @@ def round_change(prepared: Prepared, rounds: int = ROUNDS) -> DataFrame:
             "pid",
             "out_degree",
             (F.col("out_degree") - F.coalesce(F.col("_resolved"), F.lit(0))).alias("_lost"),
-        )
+        ),
+        ig.partitions,
     )
     frames = []
     for k in range(1, rounds + 1):

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,24 +41,41 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+@contextmanager
+def static_plan(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Plan without adaptive execution, with ``partitions`` shuffle partitions if given.
+
+    An adaptive plan reports its output partitioning as unknown, so a
+    checkpoint of it would lose the hash partitioning that later joins rely
+    on; and a shuffle planned with the session's partition count would not
+    line up with state laid out in ``partitions`` partitions.
+    """
+    wanted = {"spark.sql.adaptive.enabled": "false"}
+    if partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(partitions)
+    saved = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+
+
+def materialize(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Reliable checkpoint that keeps the plan's hash partitioning and ordering.
 
     Used for the small, partitioned state of the ranking loop, where the
     co-partitioning of ranks, pages and edges is what saves a shuffle of the
-    edges every round. The checkpoint job is planned without adaptive
-    execution: an adaptive plan reports its partitioning as unknown, and the
-    checkpoint would then lose it. Work that needs adaptive skew handling is
-    done before, into a scratch table.
+    edges every round. The checkpoint job is planned statically (see
+    :func:`static_plan`); work that needs adaptive skew handling is done
+    before, into a scratch table.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    previous = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with static_plan(spark, partitions):
         return df.select("*").checkpoint(eager=True)
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", previous)
 
 
 def write_scratch_table(df: DataFrame, name: str) -> DataFrame:

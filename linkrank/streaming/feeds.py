@@ -7,7 +7,10 @@ folder by ``foreachBatch``, plus a view that reads the committed state:
 
 * ``count_pages_stream``: N kept current. Seen line numbers live in the
   streaming state store (``dropDuplicates``, no watermark, so late rows are
-  never dropped); each batch commits how many new non-empty lines it saw.
+  never dropped and a copy arriving any number of batches later still
+  counts once); each batch commits how many new non-empty lines it saw.
+  The state grows with the number of lines, so large feeds want the
+  RocksDB state store provider.
 * ``link_graph_upsert_stream``: the link graph as a table keyed by page. Each
   batch appends its own winners as a delta; every few batches the deltas are
   folded into a snapshot. Reading the table merges the latest snapshot with

@@ -22,7 +22,7 @@ from linkrank.plans import jobs as J
 from linkrank.plans import ranking as P
 from linkrank.sources import state as S
 from linkrank.sources.tables import read_table, wiki_corpus
-from linkrank.storage import scratch_path
+from linkrank.storage import scratch_path, write_scratch_table
 from linkrank.streaming import feeds as SF
 
 
@@ -31,7 +31,12 @@ def _graph(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _edges(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    graph = _graph(spark, folder)
+    """The graph, written once as a scratch table, and its edges.
+
+    For jobs that read the graph more than once (edges and the page set):
+    the text is parsed once instead of once per use.
+    """
+    graph = write_scratch_table(_graph(spark, folder), "graph")
     return graph, G.link_edges(graph)
 
 
@@ -110,7 +115,7 @@ def out_degree(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_edges(spark: SparkSession, folder: str) -> DataFrame:
-    return _edges(spark, folder)[1]
+    return G.link_edges(_graph(spark, folder))
 
 
 def dangling_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +158,7 @@ def reciprocal_link_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def graph_profile(spark: SparkSession, folder: str) -> DataFrame:
     corpus = wiki_corpus(spark, folder)
-    return G.graph_profile(corpus, G.link_graph(corpus))
+    return G.graph_profile(corpus, write_scratch_table(G.link_graph(corpus), "graph"))
 
 
 def namespace_link_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,11 +177,11 @@ def most_linked_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_link_targets(spark: SparkSession, folder: str) -> DataFrame:
-    return G.approx_distinct_link_targets(_edges(spark, folder)[1])
+    return G.approx_distinct_link_targets(G.link_edges(_graph(spark, folder)))
 
 
 def approx_top_linked_targets(spark: SparkSession, folder: str) -> DataFrame:
-    return G.approx_top_linked_targets(_edges(spark, folder)[1])
+    return G.approx_top_linked_targets(G.link_edges(_graph(spark, folder)))
 
 
 # One round, step by step

@@ -5,6 +5,8 @@
 * ``rank_resumable``: the ranking with its state saved after every round in a
   state folder, so a stopped or failed run continues from the latest
   complete round instead of starting again.
+* ``resume_ranking``: continue from saved state lines, with unusable lines
+  quarantined, and publish the ranking as text.
 * ``write_round_states``: the saved-state text after every round, one
   folder per round, for audit or to resume from any round.
 * ``graph_state``, ``refresh_state`` and ``rank_state``: keep the link graph and the line count
@@ -28,9 +30,10 @@ from linkrank.operators import iterate
 from linkrank.operators.lines import titled_lines
 from linkrank.operators.rank import BASE, DAMPING, ROUNDS
 from linkrank.plans import ranking as P
+from linkrank.sources import state as S
 from linkrank.sources.state import write_link_graph
 from linkrank.sources.text import dump_corpus
-from linkrank.storage import is_complete, list_folders, materialize
+from linkrank.storage import is_complete, list_folders, materialize, require_absent
 
 
 def rank_selected_files(
@@ -157,6 +160,35 @@ def rank_resumable(
     return P.publish(iterate.named(ig, ranks))
 
 
+def resume_ranking(
+    lines: DataFrame,
+    out: str,
+    quarantine: str | None = None,
+    rounds: int = ROUNDS - 4,
+    damping: float = DAMPING,
+    base: float = BASE,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Continue ranking from saved state lines and publish the result.
+
+    ``lines`` holds ``line_no, part_file, line``. Lines the reader does not
+    use are written unchanged beside their reason as JSON to
+    ``quarantine`` (when given); the ranks of the remaining state are run
+    for ``rounds`` more rounds (six after a state saved at round four) and
+    written to ``out`` as ``page<TAB>rank`` text. Both folders must not
+    exist. Returns the published ranking.
+    """
+    spark = lines.sparkSession
+    require_absent(spark, out)
+    if quarantine:
+        require_absent(spark, quarantine)
+        S.validate_state_lines(lines).write.json(quarantine)
+    state = S.read_link_graph(lines)
+    ranking = P.publish(P.resume_from_state(state, rounds, damping, base, partitions))
+    S.write_ranking(ranking, out)
+    return ranking
+
+
 def write_round_states(
     prepared: P.Prepared,
     folder: str,

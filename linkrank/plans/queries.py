@@ -48,6 +48,12 @@ def _final_ranks(spark: SparkSession, folder: str) -> DataFrame:
     return P.pagerank_rounds(_prepared(spark, folder))
 
 
+def _published(ranking: DataFrame, name: str) -> DataFrame:
+    """Write a published ranking as ``page<TAB>rank`` text under a fresh folder; return it."""
+    S.write_ranking(ranking, scratch_path(ranking.sparkSession, name))
+    return ranking
+
+
 # Lines
 
 
@@ -217,7 +223,8 @@ def sort_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_wiki_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    return P.rank_corpus(wiki_corpus(spark, folder))
+    """The whole job: rank every page and publish the sorted ranking as text."""
+    return _published(P.rank_corpus(wiki_corpus(spark, folder)), "ranking")
 
 
 def pagerank_rounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,7 +268,10 @@ def approx_rank_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_link_graph(spark: SparkSession, folder: str) -> DataFrame:
-    return P.build_link_graph(_prepared(spark, folder))
+    """Round-zero state, also written as state text with unwritable pages set aside."""
+    state = P.build_link_graph(_prepared(spark, folder))
+    S.write_link_graph(state, scratch_path(spark, "state"), scratch_path(spark, "state-set-aside"))
+    return state
 
 
 # Saved state and published files
@@ -272,29 +282,42 @@ def read_link_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_state_lines(spark: SparkSession, folder: str) -> DataFrame:
-    report = S.validate_state_lines(read_table(spark, folder, "rank_state_lines"))
-    return report.select("line_no", "part_file", "reason")
+    """Unused state lines with their reason; the lines are also written unchanged as JSON."""
+    out = scratch_path(spark, "state-quarantine")
+    S.validate_state_lines(read_table(spark, folder, "rank_state_lines")).write.json(out)
+    return spark.read.schema("line_no long, part_file string, line string, reason string").json(out).select(
+        "line_no", "part_file", "reason"
+    )
 
 
 def sort_state_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """A saved state's ranks, sorted and published as text without further rounds."""
     ranks = S.read_link_graph(read_table(spark, folder, "rank_state_lines")).select("page", "rank")
-    return number_rows(ranks, [F.desc("rank"), F.asc("page")]).select("position", "page", "rank")
+    ranking = number_rows(ranks, [F.desc("rank"), F.asc("page")]).select("position", "page", "rank")
+    return _published(ranking, "ranking")
 
 
 def resume_ranking_from_state(spark: SparkSession, folder: str) -> DataFrame:
-    state = S.read_link_graph(read_table(spark, folder, "rank_state_lines"))
-    return P.publish(P.resume_from_state(state, rounds=6))
+    """Rounds five to ten from a state saved after round four, published as text."""
+    return J.resume_ranking(
+        read_table(spark, folder, "rank_state_lines"),
+        scratch_path(spark, "ranking"),
+        scratch_path(spark, "state-quarantine"),
+        rounds=6,
+    )
 
 
 def write_link_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """The round-zero state written as text, set-aside pages quarantined, and read back."""
     out = scratch_path(spark, "state")
-    S.write_link_graph(build_link_graph(spark, folder), out)
+    S.write_link_graph(P.build_link_graph(_prepared(spark, folder)), out, scratch_path(spark, "state-set-aside"))
     return S.read_link_graph(S.read_state_files(spark, [out]))
 
 
 def write_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranking written as text and read back in file-name and line order."""
     out = scratch_path(spark, "ranking")
-    S.write_ranking(rank_wiki_corpus(spark, folder), out)
+    S.write_ranking(P.rank_corpus(wiki_corpus(spark, folder)), out)
     return S.read_ranking(spark, out)
 
 
@@ -335,7 +358,7 @@ def incremental_rank_refresh(
     J.save_state(J.graph_state(corpus.where(before)), J.line_count(corpus.where(before)), first)
     refreshed = scratch_path(spark, "graph-state")
     J.refresh_state(spark, first, corpus.where(~before), refreshed)
-    return J.rank_state(spark, refreshed)
+    return _published(J.rank_state(spark, refreshed), "ranking")
 
 
 def rank_movers(spark: SparkSession, folder: str, cutoff: str = "2026-11-15 00:00:00") -> DataFrame:

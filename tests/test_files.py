@@ -6,6 +6,8 @@ import bz2
 import gzip
 import os
 
+import pytest
+
 from linkrank.plans import jobs as J
 from linkrank.sources import state as S
 from linkrank.sources import text as T
@@ -135,3 +137,19 @@ def test_selected_files_rank_only_their_lines(spark):
     chosen = spark.createDataFrame([("dump/one.txt",)], "path string")
     got = {r["page"]: r["rank"] for r in J.rank_selected_files(corpus, files, chosen).collect()}
     assert set(got) == {"A", "B"}
+
+
+def test_resume_job_quarantines_and_publishes(spark):
+    lines = _state(spark, STATE_LINES)
+    out, quarantine = scratch_path(spark, "test-resume-out"), scratch_path(spark, "test-resume-q")
+    ranking = J.resume_ranking(lines, out, quarantine, rounds=1)
+    held = {(r["line_no"], r["line"], r["reason"]) for r in spark.read.json(quarantine).collect()}
+    assert (10, "no tab at all", "no_tab") in held and (1, STATE_LINES[1], "superseded") in held
+    assert len(held) == 9
+    back = [(r["page"], r["rank"]) for r in S.read_ranking(spark, out).orderBy("position").collect()]
+    assert back == [(r["page"], r["rank"]) for r in ranking.orderBy("position").collect()]
+    assert {p for p, _ in back} == {"A", "B", "C", "I"}
+    # A second run into the same folder fails before any work and deletes nothing.
+    with pytest.raises(FileExistsError):
+        J.resume_ranking(lines, out, rounds=1)
+    assert S.read_ranking(spark, out).count() == len(back)

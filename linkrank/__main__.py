@@ -5,7 +5,10 @@
 ``page<TAB>rank`` lines whose part files, read in name order, run from the
 highest rank down. With ``--state``, every completed round is saved under
 that folder and a rerun with the same arguments continues after the last
-saved round. The output folder must not exist yet.
+saved round. With ``--from-state``, the inputs are saved graph-state text
+files (``page<TAB>links#####rank``): their ranks are run for ``--rounds``
+more rounds, unreadable lines go to ``<out>/quarantine`` with their reason,
+and the ranking to ``<out>/sorted``. The output folder must not exist yet.
 """
 
 from __future__ import annotations
@@ -16,8 +19,8 @@ from pyspark.sql import SparkSession
 
 from linkrank.operators.rank import BASE, DAMPING, ROUNDS
 from linkrank.plans import jobs as J
-from linkrank.sources.state import write_ranking
-from linkrank.sources.text import dump_corpus
+from linkrank.sources.state import read_state_files, write_ranking
+from linkrank.sources.text import dump_corpus, split_paths
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -30,15 +33,21 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--partitions", type=int, default=None, help="partitions of the ranking state")
     parser.add_argument("--state", default=None, help="folder for resumable round state")
     parser.add_argument("--single-file", action="store_true", help="one output file, for small rankings")
+    parser.add_argument("--from-state", action="store_true", help="inputs are saved graph-state text files")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("linkrank").getOrCreate()
     options = dict(rounds=args.rounds, damping=args.damping, base=args.base, partitions=args.partitions)
+    out = args.out.rstrip("/")
+    if args.from_state:
+        lines = read_state_files(spark, split_paths(args.inputs))
+        J.resume_ranking(lines, f"{out}/sorted", f"{out}/quarantine", **options)
+        return
     if args.state:
         ranking = J.rank_resumable(dump_corpus(spark, args.inputs), args.state, unique_lines=True, **options)
     else:
         ranking = J.rank_dump(spark, args.inputs, **options)
-    write_ranking(ranking, f"{args.out.rstrip('/')}/sorted", single_file=args.single_file)
+    write_ranking(ranking, f"{out}/sorted", single_file=args.single_file)
 
 
 if __name__ == "__main__":

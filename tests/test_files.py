@@ -153,3 +153,25 @@ def test_resume_job_quarantines_and_publishes(spark):
     with pytest.raises(FileExistsError):
         J.resume_ranking(lines, out, rounds=1)
     assert S.read_ranking(spark, out).count() == len(back)
+
+
+def test_command_line_job(spark, tmp_path):
+    from linkrank.__main__ import main
+
+    dump = tmp_path / "dump"
+    dump.mkdir()
+    (dump / "part-0.txt").write_text("<title>A</title> [[B]]\n<title>B</title> [[A]] [[C]]\n<title>C</title>\n")
+    main([str(dump), str(tmp_path / "out"), "--single-file"])
+    parts = sorted((tmp_path / "out" / "sorted").glob("part-*"))
+    assert len(parts) == 1
+    rows = [line.split("\t") for line in parts[0].read_text().splitlines()]
+    assert [page for page, _ in rows] == ["B", "A", "C"]
+    # Resume two more rounds from a saved state, one of whose lines is broken.
+    state = tmp_path / "state"
+    state.mkdir()
+    (state / "part-r-00000").write_text("A\tB#####0.3\nB\tA@@@@@C#####0.2\nC\t#####0.1\nno tab\n")
+    main([str(state), str(tmp_path / "resumed"), "--from-state", "--rounds", "2"])
+    ranking = S.read_ranking(spark, str(tmp_path / "resumed" / "sorted")).collect()
+    assert {r["page"] for r in ranking} == {"A", "B", "C"}
+    held = spark.read.json(str(tmp_path / "resumed" / "quarantine")).collect()
+    assert [(r["line"], r["reason"]) for r in held] == [("no tab", "no_tab")]

@@ -175,3 +175,25 @@ def test_command_line_job(spark, tmp_path):
     assert {r["page"] for r in ranking} == {"A", "B", "C"}
     held = spark.read.json(str(tmp_path / "resumed" / "quarantine")).collect()
     assert [(r["line"], r["reason"]) for r in held] == [("no tab", "no_tab")]
+
+
+def test_unknown_paths_fail_before_any_work(spark, tmp_path):
+    corpus = spark.createDataFrame([(0, 1, "<title>A</title>")], "line_no long, file_id long, line string")
+    files = spark.createDataFrame([(1, "dump/one.txt")], "file_id long, path string")
+    with pytest.raises(FileNotFoundError, match="dump/none.txt"):
+        J.rank_selected_files(corpus, files, ["dump/one.txt", "dump/none.txt"])
+    with pytest.raises(FileNotFoundError):
+        T.read_dump(spark, f"{tmp_path}/missing,{tmp_path}")
+
+
+def test_writers_refuse_an_existing_folder(spark, tmp_path):
+    out = tmp_path / "taken"
+    out.mkdir()
+    (out / "keep.txt").write_text("earlier output")
+    ranking = spark.createDataFrame([(1, "A", 0.5)], "position long, page string, rank double")
+    with pytest.raises(FileExistsError):
+        S.write_ranking(ranking, str(out))
+    graph = spark.createDataFrame([("A", ["B"], 0.5)], "page string, links array<string>, rank double")
+    with pytest.raises(FileExistsError):
+        S.write_link_graph(graph, str(out))
+    assert (out / "keep.txt").read_text() == "earlier output"

@@ -197,3 +197,13 @@ def test_writers_refuse_an_existing_folder(spark, tmp_path):
     with pytest.raises(FileExistsError):
         S.write_link_graph(graph, str(out))
     assert (out / "keep.txt").read_text() == "earlier output"
+
+
+def test_invalid_utf8_becomes_replacement_character(spark, tmp_path):
+    dump = tmp_path / "bad"
+    dump.mkdir()
+    # Made-up bytes: a stray continuation byte and a truncated sequence.
+    (dump / "part-0.txt").write_bytes(b"<title>Caf\xe9</title> [[A\x80]]\n<title>A\xe2\x82</title>\n")
+    rows = sorted((r["line_index"], r["line"]) for r in T.scan_corpus(spark, str(dump)).collect())
+    assert ["\ufffd" in line for _, line in rows] == [True, True]
+    assert rows[0][1].startswith("<title>Caf\ufffd</title>")

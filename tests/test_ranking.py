@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import brute
 import pytest
@@ -229,3 +230,19 @@ def test_round_states_read_back(spark, corpus, expected):
         want = brute.rank(g, n, rounds=k)
         assert {p: lst for p, (lst, _) in back.items()} == g
         assert all(close(rank, want[p]) for p, (_, rank) in back.items())
+
+
+def test_restart_skips_a_half_written_round(spark, corpus, expected):
+    _, _, want = expected
+    state_dir = scratch_path(spark, "test-crash")
+    assert J.rank_resumable(corpus, state_dir, stop_after=3) is None
+    local = state_dir.replace("file:", "")
+    graph_dir = next(d for d in os.listdir(local) if d.startswith("graph-"))
+    # A crash while writing round four leaves a folder without _SUCCESS.
+    broken = os.path.join(local, graph_dir, "rounds", "0004-crashed")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-00000.parquet"), "wb") as f:
+        f.write(b"not parquet")
+    got = {r["page"]: r["rank"] for r in J.rank_resumable(corpus, state_dir).collect()}
+    assert all(close(got[p], v) for p, v in want.items())
+    assert os.path.exists(broken)

@@ -16,7 +16,10 @@ shares per ``dst`` (partial aggregation, then the round's only shuffle, of
 16-byte rows), and left-join the sums to ``pages`` (co-partitioned again).
 Every round is checkpointed to the shared checkpoint folder, which keeps its
 partitioning, cuts the lineage, and bounds the work lost to a failed
-executor to one round.
+executor to one round. The checkpoint is planned statically with the
+layout's partition count (:func:`linkrank.storage.static_plan`), so the
+per-target sum comes out partitioned like ``pages`` whatever the session's
+shuffle partition count is.
 
 Building the layout is the one place where edges are shuffled by target:
 the title-to-id lookup shuffles both sides, so adaptive execution can split

@@ -16,7 +16,8 @@
 State folders hold Parquet tables written by Spark; a table counts only
 once its write committed (``_SUCCESS``). Every attempt writes to a fresh
 sub-folder, so a crashed write is never overwritten or deleted; the reader
-simply skips it.
+simply skips it. The only folders removed are rounds a run wrote itself and
+has since superseded with a complete newer round.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from linkrank.plans import ranking as P
 from linkrank.sources import state as S
 from linkrank.sources.state import write_link_graph
 from linkrank.sources.text import dump_corpus
-from linkrank.storage import is_complete, list_folders, materialize, require_absent
+from linkrank.storage import is_complete, list_folders, materialize, remove_own_folder, require_absent
 
 
 def rank_selected_files(
@@ -118,6 +119,7 @@ def rank_resumable(
     partitions: int | None = None,
     unique_lines: bool = False,
     stop_after: int | None = None,
+    keep_rounds: bool = False,
 ) -> DataFrame | None:
     """Rank ``corpus`` with every completed round saved under ``state_dir``.
 
@@ -125,7 +127,9 @@ def rank_resumable(
     line count and continues after the latest complete round, so no round
     runs twice and none is skipped. ``stop_after`` ends the run once that
     round is saved (returns ``None``), which is how an interruption is
-    rehearsed. A failed round raises. Older rounds are kept.
+    rehearsed. A failed round raises. Unless ``keep_rounds``, a round this
+    run wrote is removed once the next round is complete, so the state holds
+    at most two rounds of this run; rounds of earlier runs are kept.
     """
     spark = corpus.sparkSession
     graph_dir = _latest_graph(spark, state_dir) or _save_graph(corpus, state_dir, partitions, unique_lines)
@@ -134,10 +138,12 @@ def rank_resumable(
     edges = materialize(spark.read.parquet(f"{graph_dir}/edges").repartition(n, "src"), n)
     ig = iterate.IndexedGraph(pages=pages, edges=edges, partitions=n, lists=pages)
     latest = _latest_round(spark, graph_dir)
+    written: str | None = None
     if latest is None:
         n_pages = spark.read.parquet(f"{graph_dir}/count").select("n_pages").scalar()
         first = iterate.start(ig, F.try_divide(F.lit(1.0), n_pages))
-        first.select("pid", "rank").write.parquet(_round_path(graph_dir, 0))
+        written = _round_path(graph_dir, 0)
+        first.select("pid", "rank").write.parquet(written)
         latest = _latest_round(spark, graph_dir)
     k, path = latest
     saved = spark.read.parquet(path).repartition(n, "pid")
@@ -154,7 +160,11 @@ def rank_resumable(
             return None
         ranks = iterate.step(ig, ranks, damping, base)
         k += 1
-        ranks.select("pid", "rank").write.parquet(_round_path(graph_dir, k))
+        path = _round_path(graph_dir, k)
+        ranks.select("pid", "rank").write.parquet(path)
+        if written is not None and not keep_rounds:
+            remove_own_folder(spark, written)
+        written = path
     if stop_after is not None and k < stop_after:
         return None
     return P.publish(iterate.named(ig, ranks))

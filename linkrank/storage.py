@@ -120,6 +120,16 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself earlier in the same run.
+
+    Only for folders the library created under a fresh, unique name; never
+    for a path that came from an argument, a setting or the data.
+    """
+    hpath, fs = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write into ``path`` committed (it holds ``_SUCCESS``)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -134,6 +134,11 @@ def test_interrupted_run_finishes_with_the_same_result(spark, corpus, expected):
     state_dir = scratch_path(spark, "test-resumable")
     assert J.rank_resumable(corpus, state_dir, stop_after=4) is None
     got = J.rank_resumable(corpus, state_dir).orderBy("position").collect()
+    # Each run leaves only its last round: four from the first, ten from the restart.
+    local = state_dir.replace("file:", "")
+    graph_dir = next(d for d in os.listdir(local) if d.startswith("graph-"))
+    left = sorted(name.split("-")[0] for name in os.listdir(os.path.join(local, graph_dir, "rounds")))
+    assert left == ["0004", "0010"]
     ordered = brute.sorted_ranking(want)
     assert [r["page"] for r in got] == [p for p, _ in ordered]
     assert all(close(r["rank"], v) for r, (_, v) in zip(got, ordered))

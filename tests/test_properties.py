@@ -8,7 +8,9 @@ import re
 import brute
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from linkrank.functions import markup
 from linkrank.operators import iterate
 from linkrank.operators import lines as L
 from linkrank.plans import ranking as P
@@ -73,3 +75,23 @@ def test_round_plan_has_one_exchange_and_no_python(spark):
     assert len(re.findall(r"Exchange \(\d+\)", text)) == 1, text
     assert "BroadcastExchange" not in text
     assert "Python" not in text
+
+
+# Random lines built from the pieces that make extraction hard: brackets,
+# title tags in both cases, separators and every character Java's "." skips.
+piece = st.sampled_from([
+    "[[", "]]", "[", "]", "<title>", "</title>", "<TITLE>", "a", "B", " ", "|", "#",
+    "\t", "\n", "\r", "\u0085", "\u2028", "\u2029", "\u00e9", "@@@@@", "#####",
+])
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(lines=st.lists(st.lists(piece, max_size=25).map("".join), min_size=200, max_size=200))
+def test_markup_on_random_lines(spark, lines):
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i long, line string").select(
+        "i", markup.titles(F.col("line")).alias("t"), markup.links(F.col("line")).alias("l")
+    )
+    for row in df.collect():
+        line = lines[row["i"]]
+        assert row["t"] == brute.titles(line), line
+        assert row["l"] == brute.links(line), line

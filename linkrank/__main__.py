@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> None:
         ranking = J.rank_resumable(dump_corpus(spark, args.inputs), args.state, unique_lines=True, **options)
     else:
         ranking = J.rank_dump(spark, args.inputs, **options)
-    write_ranking(ranking, f"{out}/sorted", single_file=args.single_file)
+    write_ranking(ranking, f"{out}/sorted", single_file=args.single_file, in_order=True)
 
 
 if __name__ == "__main__":

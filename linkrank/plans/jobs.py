@@ -195,7 +195,7 @@ def resume_ranking(
         S.validate_state_lines(lines).write.json(quarantine)
     state = S.read_link_graph(lines)
     ranking = P.publish(P.resume_from_state(state, rounds, damping, base, partitions))
-    S.write_ranking(ranking, out)
+    S.write_ranking(ranking, out, in_order=True)
     return ranking
 
 

@@ -50,7 +50,7 @@ def _final_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 def _published(ranking: DataFrame, name: str) -> DataFrame:
     """Write a published ranking as ``page<TAB>rank`` text under a fresh folder; return it."""
-    S.write_ranking(ranking, scratch_path(ranking.sparkSession, name))
+    S.write_ranking(ranking, scratch_path(ranking.sparkSession, name), in_order=True)
     return ranking
 
 
@@ -317,7 +317,7 @@ def write_link_graph(spark: SparkSession, folder: str) -> DataFrame:
 def write_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The ranking written as text and read back in file-name and line order."""
     out = scratch_path(spark, "ranking")
-    S.write_ranking(P.rank_corpus(wiki_corpus(spark, folder)), out)
+    S.write_ranking(P.rank_corpus(wiki_corpus(spark, folder)), out, in_order=True)
     return S.read_ranking(spark, out)
 
 

@@ -114,7 +114,11 @@ def rank_corpus(
 
 
 def publish(ranks: DataFrame) -> DataFrame:
-    """Positions by rank descending, ties (relative 1e-12) by page ascending."""
+    """Positions by rank descending, ties (relative 1e-12) by page ascending.
+
+    The result's partitions hold consecutive positions in order, so it can
+    be written without another sort (``write_ranking(..., in_order=True)``).
+    """
     return number_rows(ranks.select("page", "rank"), rank_order()).select("position", "page", "rank")
 
 

@@ -175,15 +175,18 @@ def write_link_graph(graph: DataFrame, path: str, quarantine_path: str | None =
     return set_aside
 
 
-def write_ranking(ranking: DataFrame, path: str, single_file: bool = False) -> None:
+def write_ranking(ranking: DataFrame, path: str, single_file: bool = False, in_order: bool = False) -> None:
     """Write ``position, page, rank`` as ``page<TAB>rank`` lines in position order.
 
     The frame is range partitioned on ``position``, so the part files, read
-    in name order, give the ranking in order. ``single_file`` puts every line
-    in one file, through one task; use it only for small rankings.
+    in name order, give the ranking in order. ``in_order`` skips that sort
+    for a frame whose partitions already hold consecutive positions in
+    order, as a published ranking (:func:`linkrank.functions.ordering.number_rows`)
+    does. ``single_file`` puts every line in one file, through one task; use
+    it only for small rankings.
     """
     require_absent(ranking.sparkSession, path)
-    ordered = ranking.orderBy("position")
+    ordered = ranking if in_order and not single_file else ranking.orderBy("position")
     if single_file:
         ordered = ordered.coalesce(1)
     ordered.select(F.concat(F.col("page"), F.lit("\t"), F.col("rank").cast("string")).alias("value")).write.text(path)

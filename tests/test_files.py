@@ -207,3 +207,19 @@ def test_invalid_utf8_becomes_replacement_character(spark, tmp_path):
     rows = sorted((r["line_index"], r["line"]) for r in T.scan_corpus(spark, str(dump)).collect())
     assert ["\ufffd" in line for _, line in rows] == [True, True]
     assert rows[0][1].startswith("<title>Caf\ufffd</title>")
+
+
+def test_published_ranking_is_written_in_order_without_a_sort(spark):
+    from linkrank.plans import ranking as P
+
+    ranks = spark.createDataFrame(
+        [(f"P{i:05d}", float((i * 7919) % 1000) / 7.0 + 0.15) for i in range(5000)], "page string, rank double"
+    ).repartition(9)
+    published = P.publish(ranks)
+    assert published.rdd.getNumPartitions() > 1
+    out = scratch_path(spark, "test-in-order")
+    S.write_ranking(published, out, in_order=True)
+    back = [(r["position"], r["page"], r["rank"]) for r in S.read_ranking(spark, out).orderBy("position").collect()]
+    want = [(r["position"], r["page"], r["rank"]) for r in published.orderBy("position").collect()]
+    assert back == want
+    assert [r[0] for r in back] == list(range(1, 5001))

@@ -95,3 +95,24 @@ def test_markup_on_random_lines(spark, lines):
         line = lines[row["i"]]
         assert row["t"] == brute.titles(line), line
         assert row["l"] == brute.links(line), line
+
+
+def _plan_text(df) -> str:
+    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def test_scans_read_only_the_columns_they_use(spark, data_dir):
+    from linkrank.plans import queries as Q
+
+    folder = f"{data_dir}/sf0.001"
+    expected = {
+        "count_pages": {"struct<line_no:bigint,line:string>"},
+        "link_graph": {"struct<line_no:bigint,line:string>"},
+        "late_lines": {"struct<line_no:bigint,fetched_at:timestamp_ntz>"},
+        "redelivered_lines": {"struct<line_no:bigint>"},
+        "duplicate_titles": {"struct<line_no:bigint,line:string>"},
+    }
+    for name, schemas in expected.items():
+        text = _plan_text(getattr(Q, name)(spark, folder))
+        assert set(re.findall(r"ReadSchema: (struct<[^\n]*>)", text)) == schemas, name
+        assert "Python" not in text, name

@@ -100,18 +100,27 @@ def validate_state_lines(lines: DataFrame) -> DataFrame:
     ``no_tab``, ``no_page``, ``no_rank``, ``bad_rank`` and ``superseded``
     (readable, but a later readable line has the same page).
     """
-    distinct = lines.dropDuplicates(["line_no"])
-    parsed = parse_state_lines(distinct)
-    bad = parsed.where(F.col("reason").isNotNull())
-    readable = parsed.where(F.col("reason").isNull())
-    last = readable.groupBy(F.col("page").alias("_p")).agg(F.max("line_no").alias("_last"))
-    superseded = (
-        readable.join(last, F.col("page") == F.col("_p"))
+    parsed = parse_state_lines(lines)
+    cols = ["line_no", "part_file", "line", "reason"]
+    bad = parsed.where(F.col("reason").isNotNull()).select(*cols).dropDuplicates(["line_no"])
+    # Superseded lines are found from (line_no, page) alone; their text is
+    # then fetched by a semi-join, which Spark broadcasts when, as usual,
+    # few lines are superseded, so readable lines are not shuffled with
+    # their text.
+    ids = parsed.where(F.col("reason").isNull()).select("line_no", "page").distinct()
+    last = ids.groupBy(F.col("page").alias("_p")).agg(F.max("line_no").alias("_last"))
+    old = (
+        ids.join(last, F.col("page") == F.col("_p"))
         .where(F.col("line_no") < F.col("_last"))
+        .select("line_no")
+    )
+    superseded = (
+        parsed.where(F.col("reason").isNull())
+        .join(old, "line_no", "left_semi")
+        .dropDuplicates(["line_no"])
         .withColumn("reason", F.lit("superseded"))
     )
-    cols = ["line_no", "part_file", "line", "reason"]
-    return bad.select(*cols).unionByName(superseded.select(*cols))
+    return bad.unionByName(superseded.select(*cols))
 
 
 def read_state_files(spark: SparkSession, paths: list[str]) -> DataFrame:

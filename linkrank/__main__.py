@@ -32,6 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--base", type=float, default=BASE)
     parser.add_argument("--partitions", type=int, default=None, help="partitions of the ranking state")
     parser.add_argument("--state", default=None, help="folder for resumable round state")
+    parser.add_argument("--keep-rounds", action="store_true", help="with --state, keep every saved round")
     parser.add_argument("--single-file", action="store_true", help="one output file, for small rankings")
     parser.add_argument("--from-state", action="store_true", help="inputs are saved graph-state text files")
     args = parser.parse_args(argv)
@@ -44,7 +45,9 @@ def main(argv: list[str] | None = None) -> None:
         J.resume_ranking(lines, f"{out}/sorted", f"{out}/quarantine", **options)
         return
     if args.state:
-        ranking = J.rank_resumable(dump_corpus(spark, args.inputs), args.state, unique_lines=True, **options)
+        ranking = J.rank_resumable(
+            dump_corpus(spark, args.inputs), args.state, unique_lines=True, keep_rounds=args.keep_rounds, **options
+        )
     else:
         ranking = J.rank_dump(spark, args.inputs, **options)
     write_ranking(ranking, f"{out}/sorted", single_file=args.single_file, in_order=True)

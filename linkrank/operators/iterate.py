@@ -28,13 +28,14 @@ the partition of a very popular target such as a hub page.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.rank import BASE, DAMPING
-from linkrank.storage import materialize, write_scratch_table
+from linkrank.storage import materialize, table_bytes, write_scratch_table
 
 
 @dataclass(frozen=True)
@@ -47,32 +48,45 @@ class IndexedGraph:
     lists: DataFrame  # pid, page, links and kept columns, as written once
 
 
+# Bytes of resolved edges (compressed Parquet, as written) per partition of
+# the ranking state when no partition count is given.
+EDGE_BYTES_PER_PARTITION = 64 * 2**20
+
+
 def default_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sized_partitions(df: DataFrame, edges: DataFrame) -> int:
+    """Partitions for the ranking state: enough that each holds about
+    ``EDGE_BYTES_PER_PARTITION`` of written edges, and at least the
+    session's shuffle partition count."""
+    return max(default_partitions(df), math.ceil(table_bytes(edges) / EDGE_BYTES_PER_PARTITION))
+
+
 def index_graph(graph: DataFrame, partitions: int | None = None, keep: tuple[str, ...] = ()) -> IndexedGraph:
     """Give every page an id and lay out pages and resolved edges.
 
     ``graph`` holds ``page, links`` and any ``keep`` columns, which are carried
     into ``pages`` (for example a saved starting rank). Ids come from
     ``monotonically_increasing_id`` and are fixed by writing the graph once
-    as a Parquet scratch table.
+    as a Parquet scratch table. Without ``partitions``, the state's partition
+    count follows the size of the resolved edges (:func:`sized_partitions`).
     """
-    n = partitions or default_partitions(graph)
     numbered = write_scratch_table(
         graph.select("page", "links", *keep).withColumn("pid", F.monotonically_increasing_id()),
         "graph",
     )
+    lookup = numbered.select(F.col("page").alias("_target"), F.col("pid").alias("dst"))
+    occurrences = numbered.select(F.col("pid").alias("src"), F.explode("links").alias("_target"))
+    resolved = write_scratch_table(occurrences.join(lookup, "_target").select("src", "dst"), "edges")
+    n = partitions or sized_partitions(graph, resolved)
     pages = materialize(
         numbered.select(
             "pid", "page", F.size("links").cast("long").alias("out_degree"), *keep
         ).repartition(n, "pid"),
         n,
     )
-    lookup = pages.select(F.col("page").alias("_target"), F.col("pid").alias("dst"))
-    occurrences = numbered.select(F.col("pid").alias("src"), F.explode("links").alias("_target"))
-    resolved = write_scratch_table(occurrences.join(lookup, "_target").select("src", "dst"), "edges")
     edges = materialize(resolved.repartition(n, "src"), n)
     return IndexedGraph(pages=pages, edges=edges, partitions=n, lists=numbered)
 

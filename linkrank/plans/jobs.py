@@ -133,9 +133,10 @@ def rank_resumable(
     """
     spark = corpus.sparkSession
     graph_dir = _latest_graph(spark, state_dir) or _save_graph(corpus, state_dir, partitions, unique_lines)
-    n = partitions or iterate.default_partitions(corpus)
+    saved_edges = spark.read.parquet(f"{graph_dir}/edges")
+    n = partitions or iterate.sized_partitions(corpus, saved_edges)
     pages = materialize(spark.read.parquet(f"{graph_dir}/pages").repartition(n, "pid"), n)
-    edges = materialize(spark.read.parquet(f"{graph_dir}/edges").repartition(n, "src"), n)
+    edges = materialize(saved_edges.repartition(n, "src"), n)
     ig = iterate.IndexedGraph(pages=pages, edges=edges, partitions=n, lists=pages)
     latest = _latest_round(spark, graph_dir)
     written: str | None = None

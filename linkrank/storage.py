@@ -91,6 +91,20 @@ def write_scratch_table(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def table_bytes(df: DataFrame) -> int:
+    """Bytes on storage of the files a file-based DataFrame reads."""
+    spark = df.sparkSession
+    files = df.inputFiles()
+    if not files:
+        return 0
+    folders = {f.rsplit("/", 1)[0] for f in files}
+    total = 0
+    for folder in folders:
+        hpath, fs = _fs(spark, folder)
+        total += fs.getContentSummary(hpath).getLength()
+    return total
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path or glob matches anything, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm

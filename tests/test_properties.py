@@ -116,3 +116,18 @@ def test_scans_read_only_the_columns_they_use(spark, data_dir):
         text = _plan_text(getattr(Q, name)(spark, folder))
         assert set(re.findall(r"ReadSchema: (struct<[^\n]*>)", text)) == schemas, name
         assert "Python" not in text, name
+
+
+def test_state_partitions_follow_edge_bytes(spark, monkeypatch):
+    lines = [f"<title>P{i}</title> " + " ".join(f"[[P{(i * k) % 400}]]" for k in range(1, 30)) for i in range(400)]
+    corpus = _corpus(spark, lines)
+    assert P.prepare(corpus).graph.partitions == 8
+    # With a tiny per-partition budget the state spreads over more partitions,
+    # and the ranking is unchanged.
+    monkeypatch.setattr(iterate, "EDGE_BYTES_PER_PARTITION", 1024)
+    spread = P.prepare(corpus)
+    assert spread.graph.partitions > 8
+    g, n = brute.graph(list(enumerate(lines))), brute.line_count(list(enumerate(lines)))
+    want = brute.rank(g, n)
+    got = {r["page"]: r["rank"] for r in P.pagerank_rounds(spread).collect()}
+    assert all(math.isclose(got[p], v, rel_tol=1e-12) for p, v in want.items())

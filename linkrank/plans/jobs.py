@@ -33,21 +33,24 @@ from linkrank.operators.rank import BASE, DAMPING, ROUNDS
 from linkrank.plans import ranking as P
 from linkrank.sources import state as S
 from linkrank.sources.state import write_link_graph
-from linkrank.sources.text import dump_corpus
+from linkrank.sources.text import dump_corpus, split_paths
 from linkrank.storage import is_complete, list_folders, materialize, remove_own_folder, require_absent
 
 
 def rank_selected_files(
-    lines: DataFrame, files: DataFrame, paths: DataFrame | list[str], **options
+    lines: DataFrame, files: DataFrame, paths: DataFrame | list[str] | str, **options
 ) -> DataFrame:
     """Rank the lines of the listed files only; a path not in the manifest is an error.
 
-    ``paths`` is a list of manifest paths or a one-column DataFrame of them.
+    ``paths`` is a comma-separated string or a list of manifest paths, or a
+    one-column DataFrame of them.
     The check runs before any ranking work, as one anti-join count. The
     selection is a semi-join on ``file_id``, so no list of ids passes
     through the driver.
     """
     spark = lines.sparkSession
+    if isinstance(paths, str):
+        paths = split_paths(paths)
     if isinstance(paths, list):
         paths = spark.createDataFrame([(p,) for p in paths], "path string")
     wanted = paths.select(F.col(paths.columns[0]).alias("path")).distinct()

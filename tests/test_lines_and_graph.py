@@ -193,3 +193,22 @@ def test_block_scans_across_block_edges(spark, bits):
         if later and hours[n] > min(later):
             want_late.add((n, (hours[n] - min(later)) * 3600 * 10**6))
     assert late == want_late
+
+
+def test_approximate_counts_stay_in_bounds(spark):
+    # One hot target takes about a third of all links; a few warm targets sit
+    # near the reporting thresholds; the rest are rare.
+    lines = []
+    for i in range(600):
+        links = ["Hot"] * 3 + [f"Warm{i % 7}"] + [f"Rare{(i * 13 + k) % 2000}" for k in range(5)]
+        lines.append(f"<title>P{i}</title> " + " ".join(f"[[{t}]]" for t in links))
+    g = brute.graph(list(enumerate(lines)))
+    counts = Counter(t for lst in g.values() for t in lst)
+    total = sum(counts.values())
+    edges = G.link_edges(G.link_graph(corpus_of(spark, lines)))
+    est = G.approx_distinct_link_targets(edges).first()["distinct_targets"]
+    assert abs(est - len(counts)) <= 0.02 * len(counts)
+    top = {r["target"]: r["links_est"] for r in G.approx_top_linked_targets(edges).collect()}
+    assert {t for t, n in counts.items() if n >= 0.005 * total} <= set(top)
+    assert all(counts[t] >= 0.004 * total and abs(n - counts[t]) <= 0.001 * total for t, n in top.items())
+    assert "Hot" in top and not any(t.startswith("Rare") for t in top)

@@ -251,3 +251,15 @@ def test_restart_skips_a_half_written_round(spark, corpus, expected):
     got = {r["page"]: r["rank"] for r in J.rank_resumable(corpus, state_dir).collect()}
     assert all(close(got[p], v) for p, v in want.items())
     assert os.path.exists(broken)
+
+
+def test_rank_quantiles_hold_ranks_at_their_share(spark):
+    values = [0.15] * 700 + [0.15 + i / 1000.0 for i in range(300)]
+    ranks = spark.createDataFrame([(f"P{i}", v) for i, v in enumerate(values)], "page string, rank double")
+    ordered = sorted(values)
+    for row in P.approx_rank_quantiles(ranks).collect():
+        share = sum(1 for v in ordered if v <= row["rank"]) / len(ordered)
+        exact = next(v for v in ordered if sum(1 for u in ordered if u <= v) >= row["quantile"] * len(ordered))
+        assert row["rank"] in ordered
+        assert abs(share - row["quantile"]) <= 0.001 or row["rank"] == exact
+    assert P.approx_rank_quantiles(ranks.limit(0)).count() == 0

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.markup import LINK_SEPARATOR, RANK_SEPARATOR
-from linkrank.functions.ordering import number_rows
+from linkrank.sources.text import number_lines
 from linkrank.storage import require_absent
 
 # A finite decimal, optionally signed, optionally with an exponent.
@@ -131,8 +131,7 @@ def read_state_files(spark: SparkSession, paths: list[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
-    numbered = number_rows(raw, [F.asc("part_file"), F.asc("_block"), F.asc("_row")], "line_no")
-    return numbered.select((F.col("line_no") - 1).alias("line_no"), "part_file", "line")
+    return number_lines(raw, "part_file", "_block", "_row", "line_no").select("line_no", "part_file", "line")
 
 
 def state_line_problem(page: Column, links: Column) -> Column:
@@ -209,10 +208,10 @@ def read_ranking(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
-    numbered = number_rows(raw, [F.asc("_file"), F.asc("_block"), F.asc("_row")])
+    numbered = number_lines(raw, "_file", "_block", "_row", "_index")
     rank_text = F.substring_index("line", "\t", -1)
     return numbered.select(
-        "position",
+        (F.col("_index") + 1).alias("position"),
         F.expr("substring(line, 1, length(line) - length(substring_index(line, '\t', -1)) - 1)").alias("page"),
         rank_text.cast("double").alias("rank"),
     )

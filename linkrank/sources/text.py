@@ -86,3 +86,19 @@ def scan_corpus(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         (F.col("_before") + F.col("row") - F.col("_first")).cast("long").alias("line_index"),
         "line",
     )
+
+
+def number_lines(raw: DataFrame, file: str, block: str, row: str, name: str) -> DataFrame:
+    """Add ``name``: each line's 0-based position across the files in name order.
+
+    ``raw`` is a text scan tagged with each line's file, split offset and a
+    row id that increases with line order inside a split (as
+    :func:`read_dump` tags it). Lines are counted per split, the counts are
+    summed over the earlier splits, and that table of one row per split is
+    joined back, so numbering does not shuffle the line text.
+    """
+    splits = raw.groupBy(file, block).agg(F.count(F.lit(1)).alias("_n"), F.min(row).alias("_first"))
+    earlier = Window.orderBy(file, block).rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(file, block, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    position = (F.col("_before") + F.col(row) - F.col("_first")).cast("long")
+    return raw.join(splits, [file, block]).withColumn(name, position).drop("_before", "_first")

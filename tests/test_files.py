@@ -225,3 +225,19 @@ def test_published_ranking_is_written_in_order_without_a_sort(spark):
     want = [(r["position"], r["page"], r["rank"]) for r in published.orderBy("position").collect()]
     assert back == want
     assert [r[0] for r in back] == list(range(1, 5001))
+
+
+def test_reading_one_file_in_many_splits_keeps_line_order(spark):
+    rows = [(i + 1, f"Page {i:04d}", 1.0 / (i + 1)) for i in range(2000)]
+    ranking = spark.createDataFrame(rows, "position long, page string, rank double")
+    out = scratch_path(spark, "test-splits")
+    S.write_ranking(ranking, out, single_file=True)
+    saved = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        back = S.read_ranking(spark, out)
+        assert back.rdd.getNumPartitions() > 4
+        got = [(r["position"], r["page"], r["rank"]) for r in back.orderBy("position").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", saved)
+    assert got == rows

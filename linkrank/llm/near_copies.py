@@ -9,7 +9,8 @@ its own transpose holds all overlaps. It is never computed whole:
    first blocks are multiplied, column by column.
 2. A pair that meets at a column can still overlap in what remains of both
    rows at most. Pairs for which that is below the bound given by their two
-   sizes are discarded.
+   sizes are discarded, first by where they meet, then by how many columns
+   of their first blocks they share.
 3. For the pairs left, whole rows are multiplied and the overlaps counted.
 
 Rows with equal sets are one row of the matrix. In each column all rows are
@@ -57,6 +58,11 @@ def gram_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
                 yield grams[:0]
 
 
+def set_id(grams: np.ndarray) -> int | None:
+    """64-bit hash of a whole set, None for an empty one; equal sets are one row of the matrix."""
+    return int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True) if len(grams) else None
+
+
 def frequent_grams(texts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent n-grams, sorted, each with its place from rare to common.
 
@@ -103,7 +109,7 @@ def _matrix_rows(texts: DataFrame, n: int, percent: int, order: tuple[np.ndarray
             ids, sizes, firsts = [], [], []
             for grams in gram_sets(batch.column("text"), n):
                 size = len(grams)
-                ids.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest() if size else None)
+                ids.append(set_id(grams))
                 sizes.append(size)
                 if len(known):
                     at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
@@ -114,7 +120,7 @@ def _matrix_rows(texts: DataFrame, n: int, percent: int, order: tuple[np.ndarray
                 [
                     batch.column("doc_id"),
                     batch.column("row_key"),
-                    pa.array(ids, pa.binary()),
+                    pa.array(ids, pa.int64()),
                     pa.array(sizes, pa.int64()),
                     pa.array(firsts, pa.list_(pa.int64())),
                 ],
@@ -122,7 +128,7 @@ def _matrix_rows(texts: DataFrame, n: int, percent: int, order: tuple[np.ndarray
             )
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, row_key long, set_id binary, size long, first array<long>"
+    schema = f"doc_id {kind}, row_key long, set_id long, size long, first array<long>"
     return texts.mapInArrow(run, schema)
 
 
@@ -132,14 +138,29 @@ def _may_reach(a: str, b: str, percent: int) -> Column:
     return left * (100 + percent) >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
+def _plausible(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs whose first blocks overlap too little.
+
+    Beyond the block that ends first in column order, the rows can share no
+    more than what that row has left.
+    """
+    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    blocks = rows.join(wanted, "set_id", "left_semi").select("set_id", "size", "first").dropDuplicates(["set_id"])
+    left = blocks.select(F.col("set_id").alias("a"), F.col("size").alias("size_a"), F.col("first").alias("first_a"))
+    right = blocks.select(F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("first").alias("first_b"))
+    rest = F.greatest(F.col("size_a") - F.size("first_a"), F.col("size_b") - F.size("first_b"))
+    most = F.size(F.array_intersect("first_a", "first_b")) + rest
+    enough = most * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b"))
+    return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b")
+
+
 def _linked(pairs: DataFrame, rows: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs of set ids whose whole rows overlap enough."""
     pairs = write_scratch_table(pairs, "pairs")
+    pairs = write_scratch_table(_plausible(pairs, rows, percent), "pairs")
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    keys = write_scratch_table(
-        rows.select("set_id", "row_key").join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("row_key").alias("row_key")).select("row_key"),
-        "row-keys",
-    )
+    keys = rows.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("row_key").alias("row_key"))
+    keys = write_scratch_table(keys.select("row_key"), "row-keys")
     if table_bytes(keys) <= BROADCAST_BYTES:
         keys = F.broadcast(keys)
 
@@ -147,15 +168,14 @@ def _linked(pairs: DataFrame, rows: DataFrame, texts: DataFrame, n: int, percent
         for batch in batches:
             for start, part in text_slices(batch.column("text")):
                 sets = list(gram_sets(part, n))
-                ids = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.binary()), pa.array(sets, pa.list_(pa.int64()))], ["set_id", "grams"]
+                    [pa.array(map(set_id, sets), pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["set_id", "grams"]
                 )
 
     grams = write_scratch_table(
         texts.join(keys, "row_key", "left_semi")
         .select("text")
-        .mapInArrow(run, "set_id binary, grams array<long>")
+        .mapInArrow(run, "set_id long, grams array<long>")
         .dropDuplicates(["set_id"]),
         "matrix-rows",
     )
@@ -188,8 +208,8 @@ def near_copies(
     texts = texts.withColumn("row_key", _row_key(F.col("doc_id"), F.col("text")))
     rows = write_scratch_table(_matrix_rows(texts, n, percent, frequent_grams(texts, n)), "first-blocks")
 
-    columns = rows.select("set_id", F.xxhash64("set_id").alias("tag"), "size", F.posexplode("first").alias("place", "gram"))
-    shared = columns.groupBy("gram").agg(F.min("tag").alias("low"), F.max("tag").alias("high")).where("low <> high")
+    columns = rows.select("set_id", "size", F.posexplode("first").alias("place", "gram"))
+    shared = columns.groupBy("gram").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high")
     met = write_scratch_table(
         columns.join(shared.select("gram"), "gram", "left_semi").select("gram", "set_id", "size", "place").distinct(),
         "shared-columns",

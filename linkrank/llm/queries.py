@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import byte_bpe, exact_copies, mixing, near_copies, toxicity
+from linkrank.llm import (
+    byte_bpe,
+    domain_scores,
+    exact_copies,
+    licence_scan,
+    main_text,
+    mixing,
+    near_copies,
+    quality_rules,
+    toxicity,
+    warc_bundles,
+)
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -66,3 +77,37 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence text or notice found in a document, to honour its terms."""
+    return licence_scan.scan(_table(spark, folder, "documents"), licence_scan.known_licences(spark))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text counts and whether the quality rules keep it."""
+    labels = _table(spark, folder, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    return quality_rules.apply_rules(_table(spark, folder, "documents"), labels).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return main_text.main_text(_table(spark, folder, "pages"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page after a round trip through WARC bundles, equal payloads stored once."""
+    index = warc_bundles.write_bundles(_table(spark, folder, "pages"), warc_bundles.shared_folder(spark))
+    return warc_bundles.read_records(index).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def domain_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """How much closer each document is to the texts labelled good than to the whole corpus."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    good = _table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("target")).distinct()
+    marked = docs.join(good, "doc_id", "left")
+    return domain_scores.score(docs, domain_scores.train(marked))

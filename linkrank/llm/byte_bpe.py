@@ -30,7 +30,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _LETTER, _NUMBER, _SPACE, _OTHER = 1, 2, 3, 0
 _NONE = np.int32(2**31 - 1)
 #: Bytes of text whose distinct words are merged together.
-BLOCK = 16 << 20
+BLOCK = 8 << 20
 
 
 class Merges:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.word_hashes import LETTERS, hash_words, text_slices
+from linkrank.storage import write_scratch_table
 
 #: Most texts of each label that training reads.
 SAMPLE = 6000
@@ -60,24 +61,64 @@ def _terms(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]
         yield start, rows, slots, len(part)
 
 
-def _sample(docs: DataFrame, labels: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
-    """Distinct term hashes and label of each sampled text."""
+def _sampled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Text and label of up to :data:`SAMPLE` documents of either label, the same ones each time."""
     spread = F.xxhash64("doc_id", F.lit(5))
     picked = [labels.where(F.col("label") == y).orderBy(spread, "doc_id").limit(SAMPLE) for y in (0, 1)]
-    picked = picked[0].union(picked[1])
+    return docs.join(F.broadcast(picked[0].union(picked[1])), "doc_id").select("text", "label")
+
+
+def _telling_terms(sample: DataFrame) -> np.ndarray:
+    """Hashes of the terms whose share of texts differs most between the labels, sorted."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((2, 1 << _BITS), np.int64)
+        texts = np.zeros(2, np.int64)
         for batch in batches:
-            found = []
-            for _, rows, slots, n in _terms(batch.column("text")):
+            label = batch.column("label").to_numpy()
+            texts += np.bincount(label, minlength=2)
+            for start, rows, slots, _ in _terms(batch.column("text")):
                 keys = np.unique(np.repeat(rows, slots.shape[1]) << _BITS | slots.ravel())
+                of = label[start + (keys >> _BITS)]
+                for y in (0, 1):
+                    found[y] += np.bincount(keys[of == y] & ((1 << _BITS) - 1), minlength=1 << _BITS)
+        used = np.flatnonzero(found.sum(0))
+        columns = [np.append(used, -1), np.append(found[0][used], texts[0]), np.append(found[1][used], texts[1])]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["term", "zeros", "ones"])
+
+    counts = sample.mapInArrow(run, "term long, zeros long, ones long").groupBy("term")
+    counts = write_scratch_table(counts.agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")), "terms")
+    texts = counts.where("term = -1").first()
+    if not texts or not texts["zeros"] or not texts["ones"]:
+        return np.zeros(0, np.int64)
+    n0, n1 = texts["zeros"], texts["ones"]
+    p = (F.col("ones") + F.col("zeros")) / (n0 + n1)
+    z = F.abs(F.col("ones") / n1 - F.col("zeros") / n0) / F.sqrt(
+        F.greatest(p * (1 - p), F.lit(1 / (n0 + n1))) * (1 / n0 + 1 / n1)
+    )
+    telling = counts.where("term >= 0 and ones + zeros >= 3").withColumn("z", z).where("z >= 4.5")
+    rows = telling.orderBy(F.desc("z"), "term").limit(TERMS).select("term").collect()
+    return np.sort(np.array([r[0] for r in rows], np.int64))
+
+
+def _features(sample: DataFrame, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text and term numbers of the chosen terms that each sampled text holds, and the labels."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: list[bytes] = []
+            for _, rows, slots, n in _terms(batch.column("text")):
+                at = np.minimum(np.searchsorted(chosen, slots), len(chosen) - 1)
+                row, column = np.nonzero(chosen[at] == slots)
+                keys = np.unique(rows[row] << _BITS | at[row, column])
                 cuts = np.searchsorted(keys, np.arange(1, n) << _BITS)
                 found += [(k & ((1 << _BITS) - 1)).astype(np.int32).tobytes() for k in np.split(keys, cuts)]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.binary())], ["label", "terms"])
 
-    texts = docs.join(F.broadcast(picked), "doc_id").select("text", "label").mapInArrow(run, "label int, terms binary")
-    table = texts.toArrow()
-    return [np.frombuffer(x.as_py(), np.int32) for x in table.column("terms")], table.column("label").to_numpy()
+    table = sample.mapInArrow(run, "label int, terms binary").toArrow()
+    terms = [np.frombuffer(x.as_py(), np.int32) for x in table.column("terms")]
+    rows = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
+    return rows, np.concatenate(terms), table.column("label").to_numpy()
 
 
 def train(docs: DataFrame, labels: DataFrame, rounds: int = 300) -> FactorizationMachine:
@@ -89,28 +130,14 @@ def train(docs: DataFrame, labels: DataFrame, rounds: int = 300) -> Factorizatio
     """
     labels = labels.where("label in (0, 1) and doc_id is not null").select("doc_id", F.col("label").cast("int"))
     totals = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
-    texts, y = _sample(docs.select("doc_id", "text"), labels)
-    n = len(y)
     share = np.array([totals.get(0, 0), totals.get(1, 0)], float)
     bias = float(np.log((share[1] + 0.5) / (share[0] + 0.5)))
-    empty = FactorizationMachine(bias, np.zeros(0, np.int64), np.zeros(0), np.zeros((_FACTORS, 0)))
-    if not n or y.min() == y.max():
-        return empty
-    rows = np.repeat(np.arange(n), [len(t) for t in texts])
-    slots = np.concatenate(texts)
-    positive = y == 1
-    ones = np.bincount(slots[positive[rows]], minlength=1 << _BITS)
-    zeros = np.bincount(slots[~positive[rows]], minlength=1 << _BITS)
-    p = (ones + zeros) / n
-    spread = np.sqrt(np.maximum(p * (1 - p), 1 / n) * (1 / positive.sum() + 1 / (~positive).sum()))
-    z = np.abs(ones / positive.sum() - zeros / (~positive).sum()) / spread
-    z[(ones + zeros < 3) | (z < 4.5)] = 0
-    chosen = np.sort(np.argsort(-z, kind="stable")[: min(TERMS, np.count_nonzero(z))])
+    sample = _sampled(docs.select("doc_id", "text"), labels)
+    chosen = _telling_terms(sample)
     if not len(chosen):
-        return empty
-    at = np.minimum(np.searchsorted(chosen, slots), len(chosen) - 1)
-    used = chosen[at] == slots
-    rows, terms = rows[used], at[used]
+        return FactorizationMachine(bias, chosen, np.zeros(0), np.zeros((_FACTORS, 0)))
+    rows, terms, y = _features(sample, chosen)
+    n = len(y)
 
     # Each text weighs as much as its label has in all the labelled rows.
     weight = (share / share.sum() / np.bincount(y, minlength=2))[y]

@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from linkrank.storage import scratch_path, write_scratch_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+#: State on disk; stores close after each batch and do not reserve space ahead.
+_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
+    f"{_STATE_STORE}.unloadOnCommit": "true",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -49,7 +55,8 @@ def update_index(
     Each batch writes the entries that it changed under ``index``.
     """
     session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+    for name, value in _ON_DISK.items():
+        session.conf.set(name, value)
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     stream = session.readStream.schema(spark.read.parquet(fingerprints).schema)
     if files_per_batch:

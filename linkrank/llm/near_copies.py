@@ -35,7 +35,7 @@ from linkrank.storage import table_bytes, write_scratch_table
 
 #: Most n-grams whose frequency is used for the column order (16 bytes each).
 #: It only sorts columns: an n-gram that is missing counts as rare.
-ORDERED = 1 << 17
+ORDERED = 1 << 19
 #: Row keys are sent to every executor up to this many bytes, joined beyond.
 BROADCAST_BYTES = 16 << 20
 _WINDOW = 1 << 22
@@ -67,7 +67,9 @@ def frequent_grams(texts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent n-grams, sorted, each with its place from rare to common.
 
     Counts cover all texts. A task reports only n-grams that several texts of
-    one window share, which spares the shuffle those that occur once.
+    one window share, which spares the shuffle those that occur once. What
+    stays unseen that way is rare enough for the pairs it forms to grow no
+    faster than the corpus.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +77,7 @@ def frequent_grams(texts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
 
         def count() -> pa.RecordBatch:
             grams, found = np.unique(np.concatenate(held), return_counts=True)
-            often = found > 2
+            often = found > 1
             return pa.RecordBatch.from_arrays([pa.array(grams[often]), pa.array(found[often])], ["gram", "n"])
 
         for batch in batches:

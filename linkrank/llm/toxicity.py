@@ -121,7 +121,7 @@ def _features(sample: DataFrame, chosen: np.ndarray) -> tuple[np.ndarray, np.nda
     return rows, np.concatenate(terms), table.column("label").to_numpy()
 
 
-def train(docs: DataFrame, labels: DataFrame, rounds: int = 300) -> FactorizationMachine:
+def train(docs: DataFrame, labels: DataFrame, rounds: int = 120) -> FactorizationMachine:
     """Fit the machine on up to :data:`SAMPLE` texts of either label.
 
     ``docs`` has ``doc_id, text`` and ``labels`` has ``doc_id, label``; labels
@@ -159,7 +159,7 @@ def train(docs: DataFrame, labels: DataFrame, rounds: int = 300) -> Factorizatio
         for value, slope, (first, second) in zip(values, slopes, moments, strict=True):
             first += 0.1 * (slope - first)
             second += 0.001 * (slope**2 - second)
-            value -= 0.05 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+            value -= 0.1 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     return FactorizationMachine(float(values[0]), chosen, values[1], values[2])
 
 

@@ -35,14 +35,18 @@ def sha256_of(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
-def located(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Identifier, text and content locator; rows that no file holds are written first."""
-    columns = [F.col(doc_id).alias("doc_id"), F.col(text).alias("text")]
-    where = F.struct("_metadata.file_path", "_metadata.row_index").alias("locator")
+def in_files(docs: DataFrame) -> DataFrame:
+    """The rows as read from files, so that each has a locator; others are written first."""
     try:
-        return docs.select(*columns, where)
+        docs.select("_metadata.row_index")
+        return docs
     except AnalysisException:
-        return write_scratch_table(docs.select(*columns), "texts").select("doc_id", "text", where)
+        return write_scratch_table(docs, "texts")
+
+
+def locator() -> Column:
+    """File and row number that a row was read from."""
+    return F.struct("_metadata.file_path", "_metadata.row_index")
 
 
 def update_index(
@@ -107,7 +111,7 @@ def exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", di
     differ ever share one, the full comparison finds and separates them.
     """
     spark = docs.sparkSession
-    texts = located(docs, doc_id, text)
+    texts = in_files(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), locator().alias("locator"))
     folder = scratch_path(spark, "fingerprints")
     plain = normalised(F.col("text"))
     texts.select(
@@ -155,6 +159,6 @@ def _result(rows: DataFrame, empty: bool = False) -> DataFrame:
 
 def without_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The input rows that stay, with all their columns."""
+    docs = in_files(docs)
     kept = exact_copies(docs, doc_id, text).where("kept").select(F.col("locator").alias("_kept_at"))
-    where = F.struct("_metadata.file_path", "_metadata.row_index")
-    return docs.withColumn("_at", where).join(kept, F.col("_at") == F.col("_kept_at"), "left_semi").drop("_at")
+    return docs.withColumn("_at", locator()).join(kept, F.col("_at") == F.col("_kept_at"), "left_semi").drop("_at")

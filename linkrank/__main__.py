@@ -21,6 +21,7 @@ from linkrank.operators.rank import BASE, DAMPING, ROUNDS
 from linkrank.plans import jobs as J
 from linkrank.sources.state import read_state_files, write_ranking
 from linkrank.sources.text import dump_corpus, split_paths
+from linkrank.storage import require_absent
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -40,6 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName("linkrank").getOrCreate()
     options = dict(rounds=args.rounds, damping=args.damping, base=args.base, partitions=args.partitions)
     out = args.out.rstrip("/")
+    require_absent(spark, f"{out}/sorted")
     if args.from_state:
         lines = read_state_files(spark, split_paths(args.inputs))
         J.resume_ranking(lines, f"{out}/sorted", f"{out}/quarantine", **options)

@@ -62,25 +62,36 @@ def resolve_links(edges: DataFrame, graph: DataFrame) -> DataFrame:
     return edges.join(pages_of(graph), F.col("dst") == F.col("_page"), "left_semi")
 
 
-def missing_link_targets(edges: DataFrame, graph: DataFrame) -> DataFrame:
-    """Targets that match no page, with edge count and distinct linking pages.
+def target_counts(edges: DataFrame) -> DataFrame:
+    """Edges and distinct linking pages of every target, page or not.
 
-    Counted per (target, source) first, so a very popular missing target is
-    aggregated partially before its per-target total.
+    Counted per (target, source) first, which spreads a hub over all tasks.
     """
-    missing = edges.join(pages_of(graph), F.col("dst") == F.col("_page"), "left_anti")
-    per_pair = missing.groupBy("dst", "src").agg(F.count(F.lit(1)).alias("_n"))
+    per_pair = edges.groupBy("dst", "src").agg(F.count(F.lit(1)).alias("_n"))
     return per_pair.groupBy(F.col("dst").alias("target")).agg(
         F.sum("_n").cast("long").alias("n_links"),
         F.count(F.lit(1)).cast("long").alias("n_sources"),
     )
 
 
+def missing_link_targets(edges: DataFrame, graph: DataFrame) -> DataFrame:
+    """Targets that match no page, with edge count and distinct linking pages.
+
+    Links are counted per target before they meet the pages, so a very
+    popular target is one row in that join.
+    """
+    counts = target_counts(edges).join(pages_of(graph), F.col("target") == F.col("_page"), "left_anti")
+    return counts.select("target", "n_links", "n_sources")
+
+
 def title_key(title: Column) -> Column:
-    """Loose form of a title: before any ``|`` label and ``#`` section, spaces
-    and underscores collapsed, trimmed, lower case."""
-    bare = F.substring_index(F.substring_index(title, "|", 1), "#", 1)
-    return F.lower(F.trim(F.regexp_replace(bare, F.lit("[ _\t]+"), F.lit(" "))))
+    """Loose form of a title: spaces and underscores collapsed, trimmed, lower case."""
+    return F.lower(F.trim(F.regexp_replace(title, F.lit("[ _\t]+"), F.lit(" "))))
+
+
+def target_key(target: Column) -> Column:
+    """Loose form of a link target: what stands before any ``|`` label and ``#`` section."""
+    return title_key(F.substring_index(F.substring_index(target, "|", 1), "#", 1))
 
 
 def near_miss_links(edges: DataFrame, graph: DataFrame) -> DataFrame:
@@ -92,7 +103,7 @@ def near_miss_links(edges: DataFrame, graph: DataFrame) -> DataFrame:
     pair, then per target), so only distinct targets meet the pages.
     """
     keyed_pages = graph.select("page", title_key(F.col("page")).alias("_key"))
-    missing = missing_link_targets(edges, graph).withColumn("_key", title_key(F.col("target")))
+    missing = missing_link_targets(edges, graph).withColumn("_key", target_key(F.col("target")))
     return (
         missing.where(F.col("_key") != "")
         .join(keyed_pages, "_key")
@@ -100,30 +111,29 @@ def near_miss_links(edges: DataFrame, graph: DataFrame) -> DataFrame:
     )
 
 
-def in_degree(graph: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Inbound edges and distinct linking pages of every page, zeros included."""
-    per_pair = resolved.groupBy("dst", "src").agg(F.count(F.lit(1)).alias("_n"))
-    per_page = per_pair.groupBy("dst").agg(
-        F.sum("_n").cast("long").alias("in_links"),
-        F.count(F.lit(1)).cast("long").alias("in_sources"),
-    )
+def in_degree(graph: DataFrame, edges: DataFrame) -> DataFrame:
+    """Inbound edges and distinct linking pages of every page, zeros included.
+
+    ``edges`` may hold links to missing pages; they match no page here.
+    """
+    per_page = target_counts(edges)
     zero = F.lit(0).cast("long")
     return (
         graph.select("page")
-        .join(per_page, F.col("page") == F.col("dst"), "left")
+        .join(per_page, F.col("page") == F.col("target"), "left")
         .select(
             "page",
-            F.coalesce("in_links", zero).alias("in_links"),
-            F.coalesce("in_sources", zero).alias("in_sources"),
+            F.coalesce("n_links", zero).alias("in_links"),
+            F.coalesce("n_sources", zero).alias("in_sources"),
         )
     )
 
 
-def orphan_pages(graph: DataFrame, resolved: DataFrame) -> DataFrame:
+def orphan_pages(graph: DataFrame, edges: DataFrame) -> DataFrame:
     """Pages no edge reaches, with their out-degree; self-links count as inbound."""
     return (
         out_degree(graph)
-        .join(resolved.select(F.col("dst").alias("page")), "page", "left_anti")
+        .join(edges.select(F.col("dst").alias("page")).distinct(), "page", "left_anti")
         .select("page", "out_degree")
     )
 

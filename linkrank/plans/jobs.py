@@ -90,11 +90,53 @@ def _latest_graph(spark: SparkSession, state_dir: str) -> str | None:
     return best
 
 
-def _latest_round(spark: SparkSession, graph_dir: str) -> tuple[int, str] | None:
+class StateMismatchError(ValueError):
+    """The state folder belongs to a ranking with other input or parameters."""
+
+
+def claim_state(corpus: DataFrame, state_dir: str, damping: float, base: float) -> None:
+    """Record what the state under ``state_dir`` is computed from, or check that it matches.
+
+    The input is told by its line count and an order-free checksum of its
+    numbered lines, which one scan without a shuffle gives.
+    """
+    spark = corpus.sparkSession
+    checksum = F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)")).cast("string")
+    mine = corpus.agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(checksum, F.lit("0")).alias("checksum")
+    ).withColumns({"damping": F.lit(float(damping)), "base": F.lit(float(base))})
+    path = f"{state_dir}/run"
+    if not is_complete(spark, path):
+        if any(name.startswith("graph-") for name in list_folders(spark, state_dir)):
+            raise StateMismatchError(f"{state_dir} holds states that do not say what they were computed from")
+        mine.write.parquet(path)
+        return
+    held, wanted = spark.read.parquet(path).first().asDict(), mine.first().asDict()
+    if differ := [f"{k}: {held[k]} saved, {v} asked for" for k, v in wanted.items() if held[k] != v]:
+        raise StateMismatchError(f"{state_dir} belongs to another run ({'; '.join(differ)})")
+
+
+def rank_into(corpus: DataFrame, state_dir: str, out: str, rounds: int = ROUNDS, **options) -> int:
+    """Rank with shared saved state and write the ranking to ``out`` as Parquet.
+
+    Returns the saved round that the run continued from, 0 if there was none.
+    Raises before any ranking work if ``out`` exists or the state is not its own.
+    """
+    spark = corpus.sparkSession
+    require_absent(spark, out)
+    claim_state(corpus, state_dir, options.get("damping", DAMPING), options.get("base", BASE))
+    graph = _latest_graph(spark, state_dir)
+    saved = _latest_round(spark, graph, rounds) if graph else None
+    rank_resumable(corpus, state_dir, rounds, **options).write.parquet(out)
+    return saved[0] if saved else 0
+
+
+def _latest_round(spark: SparkSession, graph_dir: str, upto: int | None = None) -> tuple[int, str] | None:
+    """The last complete round, not above ``upto`` if given."""
     done = []
     for name in list_folders(spark, f"{graph_dir}/rounds"):
         path = f"{graph_dir}/rounds/{name}"
-        if is_complete(spark, path):
+        if is_complete(spark, path) and (upto is None or int(name.split("-")[0]) <= upto):
             done.append((int(name.split("-")[0]), path))
     return max(done) if done else None
 
@@ -126,29 +168,31 @@ def rank_resumable(
 ) -> DataFrame | None:
     """Rank ``corpus`` with every completed round saved under ``state_dir``.
 
-    Started again with the same arguments, the job reuses the saved graph and
-    line count and continues after the latest complete round, so no round
-    runs twice and none is skipped. ``stop_after`` ends the run once that
+    Started again on the same input with the same damping and base, the job
+    reuses the saved graph and line count and continues after the latest
+    complete round that is not above ``rounds``. State of another input or of
+    other parameters raises :class:`StateMismatchError`. ``stop_after`` ends the run once that
     round is saved (returns ``None``), which is how an interruption is
     rehearsed. A failed round raises. Unless ``keep_rounds``, a round this
     run wrote is removed once the next round is complete, so the state holds
     at most two rounds of this run; rounds of earlier runs are kept.
     """
     spark = corpus.sparkSession
+    claim_state(corpus, state_dir, damping, base)
     graph_dir = _latest_graph(spark, state_dir) or _save_graph(corpus, state_dir, partitions, unique_lines)
     saved_edges = spark.read.parquet(f"{graph_dir}/edges")
     n = partitions or iterate.sized_partitions(corpus, saved_edges)
     pages = materialize(spark.read.parquet(f"{graph_dir}/pages").repartition(n, "pid"), n)
     edges = materialize(saved_edges.repartition(n, "src"), n)
     ig = iterate.IndexedGraph(pages=pages, edges=edges, partitions=n, lists=pages)
-    latest = _latest_round(spark, graph_dir)
+    latest = _latest_round(spark, graph_dir, rounds)
     written: str | None = None
     if latest is None:
         n_pages = spark.read.parquet(f"{graph_dir}/count").select("n_pages").scalar()
         first = iterate.start(ig, F.try_divide(F.lit(1.0), n_pages))
         written = _round_path(graph_dir, 0)
         first.select("pid", "rank").write.parquet(written)
-        latest = _latest_round(spark, graph_dir)
+        latest = _latest_round(spark, graph_dir, rounds)
     k, path = latest
     saved = spark.read.parquet(path).repartition(n, "pid")
     ranks = materialize(

@@ -146,12 +146,12 @@ def near_miss_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def in_degree(spark: SparkSession, folder: str) -> DataFrame:
     graph, edges = _edges(spark, folder)
-    return G.in_degree(graph, G.resolve_links(edges, graph))
+    return G.in_degree(graph, edges)
 
 
 def orphan_pages(spark: SparkSession, folder: str) -> DataFrame:
     graph, edges = _edges(spark, folder)
-    return G.orphan_pages(graph, G.resolve_links(edges, graph))
+    return G.orphan_pages(graph, edges)
 
 
 def self_linking_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,7 +179,7 @@ def out_degree_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def most_linked_pages(spark: SparkSession, folder: str) -> DataFrame:
     graph, edges = _edges(spark, folder)
-    return G.most_linked_pages(G.in_degree(graph, G.resolve_links(edges, graph)))
+    return G.most_linked_pages(G.in_degree(graph, edges))
 
 
 def approx_distinct_link_targets(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,6 +340,40 @@ def rank_selected_files(spark: SparkSession, folder: str) -> DataFrame:
     return J.rank_selected_files(wiki_corpus(spark, folder), files, files.select("path"))
 
 
+def rank_runs_sharing_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven ranking runs on one state folder: which may continue from it, and from which round.
+
+    Runs with other input, damping or base than the saved state, or with an
+    output folder that exists, are refused before any ranking work.
+    """
+    corpus = wiki_corpus(spark, folder)
+    shorter = corpus.where(F.col("line_no") < corpus.agg(F.max("line_no")).scalar())
+    state, root = scratch_path(spark, "shared-state"), scratch_path(spark, "runs")
+    runs = {
+        "first": {"rounds": 6},
+        "longer": {},
+        "shorter": {"rounds": 3},
+        "damping": {"damping": 0.5},
+        "base": {"base": 0.2},
+        "input": {},
+        "occupied": {},
+    }
+    report = []
+    for name, options in runs.items():
+        out = f"{root}/{'longer' if name == 'occupied' else name}"
+        lines = shorter if name == "input" else corpus
+        try:
+            start = J.rank_into(lines, state, out, keep_rounds=True, **options)
+        except (J.StateMismatchError, FileExistsError):
+            report.append((name, False, None, None, None))
+            continue
+        total = spark.read.parquet(out).agg(F.count(F.lit(1)), F.coalesce(F.sum("rank"), F.lit(0.0))).first()
+        report.append((name, True, start, *total))
+    return spark.createDataFrame(
+        report, "run string, accepted boolean, start_round int, pages long, rank_sum double"
+    )
+
+
 def resume_interrupted_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Stop the ranking after round four, then start it again to the end."""
     corpus = wiki_corpus(spark, folder)
@@ -379,7 +413,8 @@ def _drain(query) -> None:
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return SF.line_stream(spark, folder, file_pattern="wiki_lines.parquet", files_per_batch=1)
+    """Stream the line table's files, whether it is one file or a folder of part files."""
+    return SF.line_stream(spark, f"{folder}/wiki_lines.parquet*", files_per_batch=1)
 
 
 def stream_count_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,12 +86,13 @@ MISSING_LINK_TARGETS_SQL = _BASE + """
 SELECT dst AS target, count(*)::BIGINT AS n_links, count(DISTINCT src)::BIGINT AS n_sources
 FROM edges WHERE dst NOT IN (SELECT page FROM graph) GROUP BY dst"""
 _KEY = "lower(trim(regexp_replace(split_part(split_part({0}, '|', 1), '#', 1), '[ _\\t]+', ' ', 'g')))"
+_PAGE_KEY = "lower(trim(regexp_replace({0}, '[ _\\t]+', ' ', 'g')))"
 NEAR_MISS_LINKS_SQL = _BASE + f"""
 , missing AS (
   SELECT dst AS target, count(*)::BIGINT AS n_links, count(DISTINCT src)::BIGINT AS n_sources
   FROM edges WHERE dst NOT IN (SELECT page FROM graph) GROUP BY dst)
 SELECT m.target, g.page, m.n_links, m.n_sources
-FROM missing m JOIN graph g ON {_KEY.format('m.target')} = {_KEY.format('g.page')}
+FROM missing m JOIN graph g ON {_KEY.format('m.target')} = {_PAGE_KEY.format('g.page')}
 WHERE {_KEY.format('m.target')} <> ''"""
 _NS = "CASE WHEN strpos({0}, ':') > 0 THEN split_part({0}, ':', 1) ELSE '' END"
 NAMESPACE_LINK_MATRIX_SQL = _BASE + f"""

@@ -110,7 +110,10 @@ def count_pages_stream(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch.agg(F.count(F.lit(1)).cast("long").alias("new_lines")), sink, batch_id)
+        new = batch.agg(F.count(F.lit(1)).cast("long").alias("new_lines"))
+        if not commit_batch(new, sink, batch_id):
+            # A replayed batch must still run, or its line numbers never reach the state store.
+            new.write.format("noop").mode("overwrite").save()
 
     return _start(fresh, handle, checkpoint, available_now)
 

@@ -6,7 +6,7 @@ from collections import Counter
 
 import brute
 import pytest
-from conftest import corpus_of
+from corpora import corpus_of
 from pyspark.sql import functions as F
 
 from linkrank.functions import markup

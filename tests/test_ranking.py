@@ -263,3 +263,16 @@ def test_rank_quantiles_hold_ranks_at_their_share(spark):
         assert row["rank"] in ordered
         assert abs(share - row["quantile"]) <= 0.001 or row["rank"] == exact
     assert P.approx_rank_quantiles(ranks.limit(0)).count() == 0
+
+
+def test_saved_state_is_refused_to_other_inputs_and_parameters(spark, corpus, expected):
+    g, n, _ = expected
+    state_dir = scratch_path(spark, "test-shared-state")
+    J.rank_resumable(corpus, state_dir, rounds=5, keep_rounds=True)
+    with pytest.raises(J.StateMismatchError, match="damping"):
+        J.rank_resumable(corpus, state_dir, damping=0.5)
+    with pytest.raises(J.StateMismatchError, match="lines"):
+        J.rank_resumable(corpus.where("line_no > 0"), state_dir)
+    want = brute.rank(g, n, rounds=2)
+    got = {r["page"]: r["rank"] for r in J.rank_resumable(corpus, state_dir, rounds=2).collect()}
+    assert all(close(got[p], v) for p, v in want.items())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -117,3 +118,31 @@ def test_daily_arrivals(spark, feed):
     got = {str(r["day"]): (r["rows"], r["lines"], r["late_lines"]) for r in SF.daily_arrivals_view(spark, f"{root}/log").collect()}
     # Lines 2 and 3 arrive after line 5; the copy of line 1 is one more row, not a line.
     assert got == {"2026-10-01": (4, 3, 0), "2026-10-02": (3, 3, 2), "2026-10-03": (2, 2, 0)}
+
+
+def test_streams_read_a_table_of_many_part_files(spark, data_dir, tmp_path):
+    from linkrank.plans import queries as Q
+
+    small = os.path.join(data_dir, "sf0.001")
+    lines = spark.read.parquet(f"{small}/wiki_lines.parquet")
+    lines.repartition(3).write.parquet(f"{tmp_path}/wiki_lines.parquet")
+    want = Q.count_pages(spark, small).first()[0]
+    assert want > 0
+    assert Q.stream_count_pages(spark, small).first()[0] == want
+    assert Q.stream_count_pages(spark, str(tmp_path)).first()[0] == want
+
+
+def test_line_count_survives_a_lost_commit_record(spark, tmp_path):
+    from linkrank.storage import scratch_path
+
+    schema = "line_no long, file_id long, line string, fetched_at timestamp_ntz"
+    rows = [(i, 0, f"line {i}", None) for i in range(20)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/lines")
+    root = scratch_path(spark, "lost-commit")
+    SF.count_pages_stream(SF.line_stream(spark, f"{tmp_path}/lines"), f"{root}/sink", f"{root}/checkpoint", True).awaitTermination()
+    commits = os.path.join(root.replace("file:", ""), "checkpoint", "commits")
+    for name in os.listdir(commits):
+        os.rename(os.path.join(commits, name), os.path.join(str(tmp_path), f"lost-{name}"))
+    spark.createDataFrame(rows[:5] + [(99, 0, "new", None)], schema).write.mode("append").parquet(f"{tmp_path}/lines")
+    SF.count_pages_stream(SF.line_stream(spark, f"{tmp_path}/lines"), f"{root}/sink", f"{root}/checkpoint", True).awaitTermination()
+    assert SF.count_pages_view(spark, f"{root}/sink").first()[0] == 21

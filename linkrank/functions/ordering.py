@@ -1,8 +1,7 @@
 """Ordering helpers that stay distributed.
 
-* ``tie_key`` turns a rank into an integer key in which ranks within a
-  relative 1e-12 of each other usually coincide, so that ``ORDER BY key
-  DESC, page ASC`` sorts ties by page without a window over all pages.
+* ``with_ties`` marks ranks that count as equal, so that ``ORDER BY tie
+  DESC, page ASC`` sorts ties by page. Only distinct ranks are compared.
 * ``number_rows`` gives 1-based positions after a global sort. It never
   uses an unpartitioned window: the sort is range partitioned, rows are
   numbered inside each partition, and the per-partition offsets (one row
@@ -19,33 +18,57 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.storage import materialize
+from linkrank.storage import materialize, table_bytes, write_scratch_table
 
-# Width of one tie bucket on the natural-log scale: ranks whose relative
-# difference is below this share a key (the offset keeps short decimals
-# such as 0.15 away from bucket edges).
+#: Ranks this close to the next greater one, relative to it, are tied with it.
 RELATIVE_TIE = 1e-12
-_TIE_OFFSET = 0.4142
+#: Tied ranks are sent to every executor up to this many bytes, joined beyond.
+BROADCAST_BYTES = 16 << 20
 
 
-def tie_key(rank: Column) -> Column:
-    """Integer key, monotone in ``rank``, equal for ranks within ~1e-12 relative.
+def with_ties(ranked: DataFrame) -> DataFrame:
+    """Add ``tie``: the greatest rank that a row's ``rank`` is tied with, often its own.
 
-    Positive ranks use ``floor(ln(rank) / 1e-12 + offset)``. Zero and negative
-    ranks (possible only with a non-default base) sort below every positive
-    one and are keyed by their exact value.
+    A rank is tied with the next greater one when they differ by at most
+    1e-12 relative, and with all that one is tied with.
     """
-    positive = F.floor(F.log(rank) / F.lit(RELATIVE_TIE) + F.lit(_TIE_OFFSET))
-    return F.when(rank > 0, positive)
+    ranked = write_scratch_table(ranked, "ranked")
+    near = write_scratch_table(_near_ties(ranked.select(F.col("rank").alias("_rank"))), "near-ties")
+    if table_bytes(near) <= BROADCAST_BYTES:
+        near = F.broadcast(near)
+    tied = ranked.join(near, F.col("rank") == F.col("_rank"), "left")
+    return tied.withColumn("tie", F.coalesce("_tie", "rank")).drop("_rank", "_tie")
 
 
-def rank_order(rank: str = "rank", page: str = "page") -> list[Column]:
-    """Sort order of a published ranking: rank descending, ties by page."""
-    return [
-        F.desc_nulls_last(tie_key(F.col(rank))),
-        F.desc(F.when(F.col(rank) <= 0, F.col(rank))),
-        F.asc(page),
-    ]
+def _near_ties(ranks: DataFrame) -> DataFrame:
+    """Distinct ranks that are tied with a greater one: ``_rank`` and the greatest, ``_tie``.
+
+    Ranks are compared inside the partitions of a global sort; the last rank
+    and the last tie of earlier partitions come from one row per partition.
+    """
+    ordered = materialize(
+        ranks.where("_rank is not null").distinct().orderBy(F.desc("_rank")).withColumn("_part", F.spark_partition_id())
+    )
+    inside = Window.partitionBy("_part").orderBy(F.desc("_rank"))
+    parts = Window.orderBy("_part")
+    last = ordered.groupBy("_part").agg(F.min("_rank").alias("_last"))
+    last = last.select("_part", F.lag("_last").over(parts).alias("_last"))
+    greater = F.coalesce(F.lag("_rank").over(inside), F.col("_last"))
+    apart = greater.isNull() | (F.col("_rank") < greater - F.abs(greater) * RELATIVE_TIE)
+    marked = ordered.join(F.broadcast(last), "_part").withColumn("_head", F.when(apart, F.col("_rank")))
+    heads = marked.groupBy("_part").agg(F.min("_head").alias("_earlier"))
+    earlier = F.min("_earlier").over(parts.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        marked.join(F.broadcast(heads.select("_part", earlier.alias("_earlier"))), "_part")
+        .withColumn("_tie", F.coalesce(F.min("_head").over(inside), F.col("_earlier")))
+        .where("_tie <> _rank")
+        .select("_rank", "_tie")
+    )
+
+
+def rank_order() -> list[Column]:
+    """Sort order of a published ranking, after :func:`with_ties`: rank descending, ties by page."""
+    return [F.desc_nulls_last("tie"), F.asc("page")]
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:

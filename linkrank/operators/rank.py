@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.ordering import number_rows, rank_order
+from linkrank.functions.ordering import number_rows, rank_order, with_ties
 
 DAMPING = 0.85
 BASE = 0.15
@@ -54,4 +54,4 @@ def rank_step(
 
 def sort_ranking(ranks: DataFrame) -> DataFrame:
     """Positions 1..n by rank descending; ties (1e-12 relative) by page."""
-    return number_rows(ranks.select("page", "rank"), rank_order()).select("position", "page", "rank")
+    return number_rows(with_ties(ranks.select("page", "rank")), rank_order()).select("position", "page", "rank")

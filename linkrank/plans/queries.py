@@ -198,10 +198,16 @@ def initial_ranks(spark: SparkSession, folder: str) -> DataFrame:
     return R.initial_ranks(G.link_graph(corpus), L.count_pages(corpus))
 
 
+def _first_shares(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The graph and the shares its pages send in round one; the text is parsed once."""
+    parsed = write_scratch_table(P.parse_corpus(wiki_corpus(spark, folder)), "parsed")
+    graph = write_scratch_table(P.graph_of_parsed(parsed), "graph")
+    counts = parsed.where("nonempty").agg(F.count_distinct("line_no").alias("n_pages"))
+    return graph, R.rank_contributions(G.link_edges(graph), R.initial_ranks(graph, counts))
+
+
 def rank_contributions(spark: SparkSession, folder: str) -> DataFrame:
-    corpus = wiki_corpus(spark, folder)
-    graph = G.link_graph(corpus)
-    return R.rank_contributions(G.link_edges(graph), R.initial_ranks(graph, L.count_pages(corpus)))
+    return _first_shares(spark, folder)[1]
 
 
 def inbound_rank(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,9 +215,7 @@ def inbound_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_step(spark: SparkSession, folder: str) -> DataFrame:
-    corpus = wiki_corpus(spark, folder)
-    graph = G.link_graph(corpus)
-    shares = R.rank_contributions(G.link_edges(graph), R.initial_ranks(graph, L.count_pages(corpus)))
+    graph, shares = _first_shares(spark, folder)
     return R.rank_step(graph, R.inbound_rank(shares))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions import markup
 from linkrank.functions.markup import namespace_of
-from linkrank.functions.ordering import RELATIVE_TIE, number_rows, rank_order, tie_key
+from linkrank.functions.ordering import RELATIVE_TIE, number_rows, rank_order, with_ties
 from linkrank.operators import iterate
 from linkrank.operators.graph import graph_from_titled
 from linkrank.operators.rank import BASE, DAMPING, ROUNDS
@@ -119,7 +119,7 @@ def publish(ranks: DataFrame) -> DataFrame:
     The result's partitions hold consecutive positions in order, so it can
     be written without another sort (``write_ranking(..., in_order=True)``).
     """
-    return number_rows(ranks.select("page", "rank"), rank_order()).select("position", "page", "rank")
+    return number_rows(with_ties(ranks.select("page", "rank")), rank_order()).select("position", "page", "rank")
 
 
 def build_link_graph(prepared: Prepared) -> DataFrame:
@@ -193,7 +193,7 @@ def pagerank_until_stable(prepared: Prepared, eps: float = 1e-10, max_rounds: in
 def top_ranked(ranks: DataFrame, k: int = 100) -> DataFrame:
     """The first ``k`` positions of the published order, from a top-k sort."""
     order = rank_order()
-    top = ranks.select("page", "rank").orderBy(*order).limit(k)
+    top = with_ties(ranks.select("page", "rank")).orderBy(*order).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"), "page", "rank"
     )
@@ -201,8 +201,8 @@ def top_ranked(ranks: DataFrame, k: int = 100) -> DataFrame:
 
 def rank_by_namespace(ranks: DataFrame) -> DataFrame:
     """Pages, rank sum, largest rank and top page per title namespace."""
-    best = F.min(F.struct((-tie_key(F.col("rank"))).alias("k"), F.col("page").alias("p")))
-    return ranks.groupBy(namespace_of(F.col("page")).alias("namespace")).agg(
+    best = F.min(F.struct((-F.col("tie")).alias("k"), F.col("page").alias("p")))
+    return with_ties(ranks).groupBy(namespace_of(F.col("page")).alias("namespace")).agg(
         F.count(F.lit(1)).cast("long").alias("pages"),
         F.sum("rank").alias("rank_sum"),
         F.max("rank").alias("rank_max"),
@@ -251,7 +251,7 @@ def rank_report(prepared: Prepared) -> DataFrame:
         .withColumn("dangling", F.col("out_degree") == 0)
         .drop("pid")
     )
-    return number_rows(rows, rank_order()).select(
+    return number_rows(with_ties(rows), rank_order()).select(
         "position", "page", "rank", "out_degree", "in_links", "in_sources", "dangling"
     )
 
@@ -266,18 +266,19 @@ def strongest_inbound_source(prepared: Prepared, rounds: int = ROUNDS - 1) -> Da
     ig = prepared.graph
     ranks = iterate.iterate(ig, prepared.start(), rounds)[-1]
     pairs = ig.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_c"))
-    senders = ranks.select("pid", "rank").join(
-        ig.pages.select("pid", F.col("page").alias("_source"), "out_degree"), "pid"
-    )
+    senders = ranks.select("pid", "rank").join(ig.pages.select("pid", "out_degree"), "pid")
     shares = pairs.join(senders, F.col("src") == F.col("pid")).select(
-        "dst", "_source", (F.col("rank") * F.col("_c") / F.col("out_degree")).alias("share")
-    )
-    best = shares.groupBy("dst").agg(
-        F.min(F.struct((-tie_key(F.col("share"))).alias("k"), F.col("_source").alias("s"), F.col("share").alias("v"))).alias("_b")
+        "dst", "src", (F.col("rank") * F.col("_c") / F.col("out_degree")).alias("share")
     )
-    return best.join(ig.pages.select("pid", "page"), F.col("dst") == F.col("pid")).select(
-        "page", F.col("_b.s").alias("source"), F.col("_b.v").alias("share")
+    # Written, so that the join can split the links to a hub over several tasks.
+    most = write_scratch_table(shares.groupBy("dst").agg(F.max("share").alias("most")), "largest-shares")
+    leaders = shares.join(most, "dst").where(F.col("share") >= F.col("most") * (1 - RELATIVE_TIE))
+    best = (
+        leaders.join(ig.pages.select(F.col("pid").alias("src"), F.col("page").alias("source")), "src")
+        .groupBy("dst")
+        .agg(F.min(F.struct("source", "share")).alias("_b"))
     )
+    return best.join(ig.pages.select("pid", "page"), F.col("dst") == F.col("pid")).select("page", "_b.source", "_b.share")
 
 
 def rank_movers(before: DataFrame, after: DataFrame) -> DataFrame:

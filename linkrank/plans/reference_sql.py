@@ -62,7 +62,8 @@ def _rounds(k: int, start: str = "SELECT page, 1.0::DOUBLE / (SELECT n_pages FRO
     return "".join(parts)
 
 
-# Ties within a relative 1e-12 are ordered by page: same bucket rule as the Spark key.
+# Ties within a relative 1e-12 are ordered by page. Buckets stand in for the exact rule here: they
+# part two tied ranks that lie on either side of a bucket's edge, about one pair in ten thousand.
 _ORDER = "floor(ln(rank) * 1e12 + 0.4142) DESC, page"
 
 _TITLES = "SELECT line_no, r.i::INTEGER AS idx, titles[r.i + 1] AS title FROM parsed, unnest(range(len(titles))) AS r(i)"

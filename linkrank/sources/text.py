@@ -73,7 +73,7 @@ def scan_corpus(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """One row per line read: ``path, line_index, line``, index from 0 per file.
 
     Line indexes come from per-split counts: one small row per split, summed
-    over the earlier splits of the same file, joined back on the split.
+    over the earlier splits of the same file and broadcast, so no text is shuffled.
     """
     raw = read_dump(spark, paths)
     splits = raw.groupBy("path", "block").agg(
@@ -81,7 +81,7 @@ def scan_corpus(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return raw.join(splits, ["path", "block"]).select(
+    return raw.join(F.broadcast(splits), ["path", "block"]).select(
         "path",
         (F.col("_before") + F.col("row") - F.col("_first")).cast("long").alias("line_index"),
         "line",
@@ -95,10 +95,10 @@ def number_lines(raw: DataFrame, file: str, block: str, row: str, name: str) ->
     row id that increases with line order inside a split (as
     :func:`read_dump` tags it). Lines are counted per split, the counts are
     summed over the earlier splits, and that table of one row per split is
-    joined back, so numbering does not shuffle the line text.
+    broadcast, so numbering does not shuffle the line text.
     """
     splits = raw.groupBy(file, block).agg(F.count(F.lit(1)).alias("_n"), F.min(row).alias("_first"))
     earlier = Window.orderBy(file, block).rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select(file, block, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     position = (F.col("_before") + F.col(row) - F.col("_first")).cast("long")
-    return raw.join(splits, [file, block]).withColumn(name, position).drop("_before", "_first")
+    return raw.join(F.broadcast(splits), [file, block]).withColumn(name, position).drop("_before", "_first")

@@ -166,6 +166,22 @@ def test_ties_are_ordered_by_page(spark):
     assert top == ["d", "e", "a"]
 
 
+def test_nearly_equal_ranks_tie_wherever_they_lie(spark):
+    pairs = [(0.325434218538004, 0.3254342185380041), (7.0, 7.0 * (1 - 9e-13)), (2e-9, 2e-9 * (1 - 5e-13))]
+    rows = [r for i, (x, y) in enumerate(pairs) for r in ((f"a{i}", min(x, y)), (f"b{i}", max(x, y)))]
+    rows += [("c", 5.0), ("d", 5.0 * (1 - 3e-12)), ("z", 0.0), ("y", 0.0), ("n", None)]
+    ranks = spark.createDataFrame(rows, "page string, rank double")
+    got = [r["page"] for r in R.sort_ranking(ranks).orderBy("position").collect()]
+    assert got == ["a1", "b1", "c", "d", "a0", "b0", "a2", "b2", "y", "z", "n"]
+
+
+def test_ties_reach_over_partitions(spark):
+    steps = [(f"p{i:03}", 1.0 + i * 5e-13) for i in range(200)]
+    ranks = spark.createDataFrame(steps + [("q", 3.0), ("a", 0.5)], "page string, rank double")
+    got = [r["page"] for r in R.sort_ranking(ranks).orderBy("position").collect()]
+    assert got == ["q", *(p for p, _ in steps), "a"]
+
+
 def test_reports(corpus, expected):
     g, n, want = expected
     prepared = P.prepare(corpus)

@@ -113,8 +113,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     """The text of every page's article, one line per block.
 
     ``pages`` has ``page_id, url, html``. White space within a block becomes
-    one space. Copies of one page count once when subtrees are counted. A null
-    or empty page has an empty text; a null address is a host of its own;
+    one space. Pages with equal texts count once when subtrees are counted, so an
+    article that a site shows under many addresses stays. A null or empty page has an empty text; a null address is a host of its own;
     repeated rows give repeated results. Returns ``page_id, url, text, n_chars``.
     """
 
@@ -125,14 +125,18 @@ def main_text(pages: DataFrame) -> DataFrame:
                 rows = batch.slice(start, 500)
                 found = [parse_page(x.as_py() or "") for x in rows.column("html")]
                 blocks = [[{"text": t, "around": a} for t, a in b] for b, _ in found]
-                yield rows.drop_columns(["html"]).append_column("blocks", pa.array(blocks, kind)).append_column(
-                    "subtrees", pa.array([s for _, s in found], pa.list_(pa.int64()))
+                texts = [xxhash.xxh64_intdigest("\n".join(t for t, _ in b)) - (1 << 63) for b, _ in found]
+                yield (
+                    rows.drop_columns(["html"])
+                    .append_column("content", pa.array(texts, pa.int64()))
+                    .append_column("blocks", pa.array(blocks, kind))
+                    .append_column("subtrees", pa.array([s for _, s in found], pa.list_(pa.int64())))
                 )
 
     kind = pages.schema["page_id"].dataType.simpleString()
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1)), F.lit(""))
     source = pages.select(
-        "page_id", "url", host.alias("host"), F.xxhash64("page_id", "url", "html").alias("row_key"), F.xxhash64("html").alias("content"), "html"
+        "page_id", "url", host.alias("host"), F.xxhash64("page_id", "url", "html").alias("row_key"), "html"
     )
     parsed = write_scratch_table(
         source.mapInArrow(

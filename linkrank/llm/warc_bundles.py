@@ -138,7 +138,7 @@ def write_bundles(pages: DataFrame, folder: str, min_payload: int = 0, date: str
     )
     first = first.where("n > 1").select("digest", "stored")
     refers = F.when(F.col("page_id") < F.col("stored"), F.col("stored"))
-    known = rows.select("page_id", "digest").join(first, "digest").select("page_id", refers.alias("refers_to"))
+    known = rows.select("page_id", "digest").join(first, "digest").select("page_id", "digest", refers.alias("refers_to"))
     known = known.where("refers_to is not null").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +158,7 @@ def write_bundles(pages: DataFrame, folder: str, min_payload: int = 0, date: str
             writer.close()
 
     index = f"{folder}/index"
-    ready = rows.drop("digest").join(known, "page_id", "left").select("page_id", "url", "payload", "refers_to")
+    ready = rows.join(known, ["page_id", "digest"], "left").select("page_id", "url", "payload", "refers_to")
     ready.mapInArrow(run, _INDEX).write.parquet(index)
     return spark.read.parquet(index)
 

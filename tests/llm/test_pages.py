@@ -29,6 +29,20 @@ def test_subtrees_that_recur_on_a_host_are_deleted(spark):
     assert main_text.main_text(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_an_article_under_many_addresses_stays(spark):
+    page = "<body><nav>Visit {0}</nav><article><div><p>The same story</p></div></article>"
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(15)]
+    got = main_text.main_text(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(got) == 15 and {r["text"] for r in got} == {"The same story"}
+
+
+def test_repeated_page_ids_keep_their_own_payloads(spark):
+    rows = [(1, "a", "x"), (1, "b", "y"), (2, "c", "x"), (3, "d", "y"), (1, "e", "z")]
+    index = warc_bundles.write_bundles(spark.createDataFrame(rows, SCHEMA), warc_bundles.shared_folder(spark))
+    got = {(r["url"], r["page_id"], r["refers_to"]) for r in warc_bundles.read_records(index).collect()}
+    assert got == {("a", 1, 2), ("b", 1, 3), ("c", 2, None), ("d", 3, None), ("e", 1, None)}
+
+
 def test_pages_survive_the_archive(spark):
     rows = [(i, f"http://a/{i}", "same" if i % 3 == 0 else f"<p>ä{i}" * 5000) for i in range(60)] + [(90, None, None), (91, "u", "")]
     index = warc_bundles.write_bundles(spark.createDataFrame(rows, SCHEMA), warc_bundles.shared_folder(spark))

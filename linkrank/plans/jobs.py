@@ -34,19 +34,37 @@ from linkrank.plans import ranking as P
 from linkrank.sources import state as S
 from linkrank.sources.state import write_link_graph
 from linkrank.sources.text import dump_corpus, split_paths
-from linkrank.storage import is_complete, list_folders, materialize, remove_own_folder, require_absent
+from linkrank.storage import (
+    is_complete,
+    list_folders,
+    materialize,
+    remove_own_folder,
+    require_absent,
+    write_scratch_table,
+)
+
+
+#: Ids of chosen files are sent to every executor up to this many (some 100 MB), joined beyond.
+BROADCAST_FILES = 1 << 22
 
 
 def rank_selected_files(
-    lines: DataFrame, files: DataFrame, paths: DataFrame | list[str] | str, **options
+    lines: DataFrame,
+    files: DataFrame,
+    paths: DataFrame | list[str] | str,
+    partitions: int | None = None,
+    unique_lines: bool = False,
+    broadcast_files: int = BROADCAST_FILES,
+    **options,
 ) -> DataFrame:
     """Rank the lines of the listed files only; a path not in the manifest is an error.
 
     ``paths`` is a comma-separated string or a list of manifest paths, or a
     one-column DataFrame of them.
     The check runs before any ranking work, as one anti-join count. The
-    selection is a semi-join on ``file_id``, so no list of ids passes
-    through the driver.
+    selection is a semi-join on ``file_id`` that never shuffles text: up to
+    ``broadcast_files`` chosen files filter the lines as they are read; with
+    more, all lines are parsed first and only what was found in them is joined.
     """
     spark = lines.sparkSession
     if isinstance(paths, str):
@@ -58,9 +76,13 @@ def rank_selected_files(
     missing = unknown.limit(5).collect()
     if missing:
         raise FileNotFoundError(f"paths not in the dump manifest: {[r.path for r in missing]}")
-    chosen = files.join(wanted, "path", "left_semi").select("file_id")
-    corpus = lines.join(chosen, "file_id", "left_semi")
-    return P.rank_corpus(corpus, **options)
+    chosen = write_scratch_table(files.join(wanted, "path", "left_semi").select("file_id").distinct(), "chosen-files")
+    if chosen.count() <= broadcast_files:
+        prepared = P.prepare(lines.join(F.broadcast(chosen), "file_id", "left_semi"), partitions, unique_lines)
+    else:
+        parsed = write_scratch_table(P.parse_corpus(lines, "file_id"), "parsed")
+        prepared = P.prepare_parsed(parsed.join(chosen, "file_id", "left_semi"), partitions, unique_lines)
+    return P.publish(P.pagerank_rounds(prepared, **options))
 
 
 def rank_dump(spark: SparkSession, paths: str | list[str], **options) -> DataFrame:

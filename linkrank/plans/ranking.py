@@ -35,8 +35,8 @@ class Prepared:
         return iterate.start(self.graph, F.try_divide(F.lit(1.0), self.n_pages))
 
 
-def parse_corpus(corpus: DataFrame) -> DataFrame:
-    """One scan of the text: ``line_no, nonempty, titles, links`` per line row.
+def parse_corpus(corpus: DataFrame, *keep: str) -> DataFrame:
+    """One scan of the text: ``line_no, nonempty, titles, links`` and any ``keep`` columns per line row.
 
     Links are only extracted for lines that carry a title; the rest of the
     line text is dropped here and never shuffled.
@@ -48,6 +48,7 @@ def parse_corpus(corpus: DataFrame) -> DataFrame:
         (line != "").alias("nonempty"),
         found.alias("titles"),
         F.when(F.size(found) > 0, markup.links(line)).alias("links"),
+        *keep,
     )
 
 
@@ -66,7 +67,11 @@ def count_of_parsed(parsed: DataFrame, unique_lines: bool = False) -> Column:
 
 def prepare(corpus: DataFrame, partitions: int | None = None, unique_lines: bool = False) -> Prepared:
     """Parse, count and index a corpus. ``unique_lines`` skips the copy check."""
-    parsed = write_scratch_table(parse_corpus(corpus), "parsed")
+    return prepare_parsed(write_scratch_table(parse_corpus(corpus), "parsed"), partitions, unique_lines)
+
+
+def prepare_parsed(parsed: DataFrame, partitions: int | None = None, unique_lines: bool = False) -> Prepared:
+    """Count and index lines that :func:`parse_corpus` has read."""
     graph = iterate.index_graph(graph_of_parsed(parsed), partitions)
     return Prepared(graph=graph, n_pages=count_of_parsed(parsed, unique_lines))
 

@@ -137,6 +137,8 @@ def test_selected_files_rank_only_their_lines(spark):
     chosen = spark.createDataFrame([("dump/one.txt",)], "path string")
     got = {r["page"]: r["rank"] for r in J.rank_selected_files(corpus, files, chosen).collect()}
     assert set(got) == {"A", "B"}
+    joined = J.rank_selected_files(corpus, files, chosen, broadcast_files=0).collect()
+    assert {r["page"]: r["rank"] for r in joined} == got
     both = {r["page"] for r in J.rank_selected_files(corpus, files, "dump/one.txt, dump/two.txt").collect()}
     assert both == {"A", "B", "C"}
 

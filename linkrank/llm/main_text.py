@@ -1,6 +1,6 @@
 """Main text of web pages, freed from the templates of their sites.
 
-Each page is parsed once into text blocks and the element subtrees around
+Each page is parsed into text blocks and the element subtrees around
 them. Subtrees are hashed and counted per host in Spark; one that recurs on
 many different pages of its host is a part of the site, not of the page, and is
 deleted with all its text. Elements whose tag or class says that they are no
@@ -138,29 +138,29 @@ def main_text(pages: DataFrame) -> DataFrame:
     source = pages.select(
         "page_id", "url", host.alias("host"), F.xxhash64("page_id", "url", "html").alias("row_key"), "html"
     )
-    parsed = write_scratch_table(
-        source.mapInArrow(
-            run,
-            f"page_id {kind}, url string, host string, row_key long, content long, "
-            "blocks array<struct<text: string, around: array<long>>>, subtrees array<long>",
-        ),
-        "page-blocks",
+    parsed = source.mapInArrow(
+        run,
+        f"page_id {kind}, url string, host string, row_key long, content long, "
+        "blocks array<struct<text: string, around: array<long>>>, subtrees array<long>",
     )
+    # Only hashes are stored; pages are parsed again below, which costs less than a second copy of their text.
+    around = F.array_distinct(F.flatten("blocks.around")).alias("around")
+    hashes = write_scratch_table(parsed.select("row_key", "host", "content", "subtrees", around), "page-subtrees")
     site = (
-        parsed.select("host", "content", F.explode("subtrees").alias("subtree"))
+        hashes.select("host", "content", F.explode("subtrees").alias("subtree"))
         .distinct()
         .groupBy("host", "subtree")
         .agg(F.count(F.lit(1)).alias("pages"))
         .where(F.col("pages") >= TEMPLATE_PAGES)
     )
-    held = parsed.select("row_key", "host", F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("subtree"))
+    held = hashes.select("row_key", "host", F.explode("around").alias("subtree"))
     gone = (
         held.join(site, ["host", "subtree"], "left_semi").groupBy("row_key").agg(F.collect_set("subtree").alias("gone"))
     )
     own = F.filter("blocks", lambda b: F.col("gone").isNull() | ~F.arrays_overlap(b["around"], F.col("gone")))
     text = F.array_join(F.transform(own, lambda b: b["text"]), "\n")
     return (
-        parsed.join(gone, "row_key", "left")
+        parsed.select("page_id", "url", "row_key", "blocks").join(gone, "row_key", "left")
         .select("page_id", "url", text.alias("text"))
         .withColumn("n_chars", F.length("text").cast("long"))
     )

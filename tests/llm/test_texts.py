@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import tiktoken
@@ -70,6 +72,35 @@ def test_mixing_and_domain_scores_of_odd_rows(odd_docs, no_docs):
     assert got[1]["score"] < got[6]["score"] and got[3]["score"] == 0
 
 
+def test_domain_scores_count_every_word_and_pair(spark, monkeypatch):
+    texts = [" ".join(f"w{i * 20 + j}" for j in range(20)) + " the end" for i in range(2000)] + ["w39990 w39991 the end w1"]
+    docs = spark.createDataFrame([(i, t, i >= 1999) for i, t in enumerate(texts)], "doc_id long, text string, target boolean")
+    words, pairs = [Counter(), Counter()], [Counter(), Counter()]
+    for i, text in enumerate(texts):
+        for m in range(1 + (i >= 1999)):
+            words[m].update(text.split())
+            pairs[m].update(pairwise(text.split()))
+
+    def loss(text, m):
+        size = sum(words[m].values()) + len(words[0]) + 1
+        first, *_ = split = text.split()
+        chances = [(words[m][first] + 1) / size]
+        chances += [0.6 * pairs[m][a, b] / max(words[m][a], 1) + 0.4 * (words[m][b] + 1) / size for a, b in pairwise(split)]
+        return -sum(map(math.log, chances)) / len(split)
+
+    unseen = "the w5 w39990 never seen"
+    asked = docs.select("doc_id", "text").union(spark.createDataFrame([(-1, unseen)], "doc_id long, text string"))
+    models = domain_scores.train(docs)
+    for local in (domain_scores.LOCAL, 100, 0):
+        monkeypatch.setattr(domain_scores, "LOCAL", local)
+        got = {r["doc_id"]: r for r in domain_scores.score(asked, models).collect()}
+        assert len(got) == 2002
+        for i in (-1, 0, 7, 1999, 2000):
+            text = texts[i] if i >= 0 else unseen
+            assert math.isclose(got[i]["general_loss"], loss(text, 0), rel_tol=1e-5)
+            assert math.isclose(got[i]["target_loss"], loss(text, 1), rel_tol=1e-5)
+
+
 def test_licences_are_found_despite_their_dress(spark, odd_docs):
     text = "Copyright (c) 2020 A. Body\nRELEASED under the “MIT”  licence!"
     docs = spark.createDataFrame([(1, text), (2, "Released under the moon."), (3, None)], "doc_id long, text string")

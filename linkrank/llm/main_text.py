@@ -2,8 +2,9 @@
 
 Each page is parsed into text blocks and the element subtrees around
 them. Subtrees are hashed and counted per host in Spark; one that recurs on
-many different pages of its host is a part of the site, not of the page, and is
-deleted with all its text. Elements whose tag or class says that they are no
+a large share of its host's different pages is a part of the site, not of the
+page, and is deleted with all its text, unless an article would lose most of its
+text that way. Elements whose tag or class says that they are no
 part of an article (menus, adverts, forms and the like) go as well.
 """
 
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 
 from linkrank.storage import write_scratch_table
 
-#: A subtree belongs to the site when so many different pages of a host have it.
+#: A subtree belongs to the site when so many different pages of a host have it, and this share of them.
 TEMPLATE_PAGES = 10
+TEMPLATE_SHARE = 0.1
 
 _TAG = re.compile(r"""<(?:!--.*?(?:--!?>|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)(?:>|\Z)|[!?/][^>]*(?:>|\Z))""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -40,8 +42,8 @@ _AROUND = re.compile(
 )
 
 
-def parse_page(page: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
-    """Text blocks with the hashes of the subtrees that hold them, and all subtree hashes.
+def parse_page(page: str) -> tuple[list[tuple[str, list[int]]], list[int], bool]:
+    """Text blocks with the hashes of the subtrees that hold them, all subtree hashes, and whether an article is marked.
 
     If the page marks an article or main part, only its blocks are returned.
     Unclosed elements end with the element around them or with the page.
@@ -106,7 +108,7 @@ def parse_page(page: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
     }
     marked = any(main for _, _, main in blocks)
     kept = [(text, [hashes[i] for i in around if i in hashes]) for text, around, main in blocks if main or not marked]
-    return kept, sorted(set(hashes.values()))
+    return kept, sorted(set(hashes.values())), marked
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -124,13 +126,14 @@ def main_text(pages: DataFrame) -> DataFrame:
             for start in range(0, batch.num_rows, 500):
                 rows = batch.slice(start, 500)
                 found = [parse_page(x.as_py() or "") for x in rows.column("html")]
-                blocks = [[{"text": t, "around": a} for t, a in b] for b, _ in found]
-                texts = [xxhash.xxh64_intdigest("\n".join(t for t, _ in b)) - (1 << 63) for b, _ in found]
+                blocks = [[{"text": t, "around": a} for t, a in b] for b, *_ in found]
+                texts = [xxhash.xxh64_intdigest("\n".join(t for t, _ in b)) - (1 << 63) for b, *_ in found]
                 yield (
                     rows.drop_columns(["html"])
                     .append_column("content", pa.array(texts, pa.int64()))
                     .append_column("blocks", pa.array(blocks, kind))
-                    .append_column("subtrees", pa.array([s for _, s in found], pa.list_(pa.int64())))
+                    .append_column("subtrees", pa.array([s for _, s, _ in found], pa.list_(pa.int64())))
+                    .append_column("marked", pa.array([m for *_, m in found], pa.bool_()))
                 )
 
     kind = pages.schema["page_id"].dataType.simpleString()
@@ -141,26 +144,31 @@ def main_text(pages: DataFrame) -> DataFrame:
     parsed = source.mapInArrow(
         run,
         f"page_id {kind}, url string, host string, row_key long, content long, "
-        "blocks array<struct<text: string, around: array<long>>>, subtrees array<long>",
+        "blocks array<struct<text: string, around: array<long>>>, subtrees array<long>, marked boolean",
     )
     # Only hashes are stored; pages are parsed again below, which costs less than a second copy of their text.
     around = F.array_distinct(F.flatten("blocks.around")).alias("around")
     hashes = write_scratch_table(parsed.select("row_key", "host", "content", "subtrees", around), "page-subtrees")
+    host_pages = hashes.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
     site = (
         hashes.select("host", "content", F.explode("subtrees").alias("subtree"))
         .distinct()
         .groupBy("host", "subtree")
         .agg(F.count(F.lit(1)).alias("pages"))
         .where(F.col("pages") >= TEMPLATE_PAGES)
+        .join(host_pages, "host")
+        .where(F.col("pages") >= TEMPLATE_SHARE * F.col("host_pages"))
     )
     held = hashes.select("row_key", "host", F.explode("around").alias("subtree"))
     gone = (
         held.join(site, ["host", "subtree"], "left_semi").groupBy("row_key").agg(F.collect_set("subtree").alias("gone"))
     )
     own = F.filter("blocks", lambda b: F.col("gone").isNull() | ~F.arrays_overlap(b["around"], F.col("gone")))
-    text = F.array_join(F.transform(own, lambda b: b["text"]), "\n")
+    whole, rest = (F.array_join(F.transform(blocks, lambda b: b["text"]), "\n") for blocks in (F.col("blocks"), own))
+    text = F.when(F.col("marked") & (2 * F.length("rest") < F.length("whole")), F.col("whole")).otherwise(F.col("rest"))
     return (
-        parsed.select("page_id", "url", "row_key", "blocks").join(gone, "row_key", "left")
+        parsed.select("page_id", "url", "row_key", "blocks", "marked").join(gone, "row_key", "left")
+        .select("page_id", "url", "marked", whole.alias("whole"), rest.alias("rest"))
         .select("page_id", "url", text.alias("text"))
         .withColumn("n_chars", F.length("text").cast("long"))
     )

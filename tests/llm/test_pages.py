@@ -16,7 +16,7 @@ def test_article_text_without_what_surrounds_it():
     <article><h1>Big &amp; small</h1><p>One<b>two</b><br>three<p>Four
     five<div class="share">Share</div><form>Mail</form><script>x="</p>"</script><!-- no --></article>
     <div id="comments"><article>First!</article></div><aside>More</aside><footer>&copy; A</footer>"""
-    blocks, _ = main_text.parse_page(page)
+    blocks, *_ = main_text.parse_page(page)
     assert [t for t, _ in blocks] == ["Big & small", "Onetwo three", "Four five"]
 
 
@@ -36,6 +36,16 @@ def test_an_article_under_many_addresses_stays(spark):
     assert len(got) == 15 and {r["text"] for r in got} == {"The same story"}
 
 
+def test_repeated_parts_of_articles_stay(spark):
+    story = "<div><section>The same long story</section><section>told once a day</section></div>"
+    rows = [(i, f"http://a.example/{i}", f"<body><article><p>Day {i}</p>{story}</article>") for i in range(12)]
+    table = "<table><td>Win<td>Loss</table>"
+    rows += [(i, f"http://b.example/{i}", f"<body><article><p>Match number {i}</p>{table * (i % 20 == 0)}</article>") for i in range(100, 340)]
+    got = {r["page_id"]: r["text"] for r in main_text.main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(got[i] == f"Day {i}\nThe same long story\ntold once a day" for i in range(12))
+    assert all(got[i] == f"Match number {i}" + "\nWin\nLoss" * (i % 20 == 0) for i in range(100, 340))
+
+
 def test_repeated_page_ids_keep_their_own_payloads(spark):
     rows = [(1, "a", "x"), (1, "b", "y"), (2, "c", "x"), (3, "d", "y"), (1, "e", "z")]
     index = warc_bundles.write_bundles(spark.createDataFrame(rows, SCHEMA), warc_bundles.shared_folder(spark))

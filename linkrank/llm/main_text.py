@@ -28,8 +28,8 @@ TEMPLATE_SHARE = 0.1
 _TAG = re.compile(r"""<(?:!--.*?(?:--!?>|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)(?:>|\Z)|[!?/][^>]*(?:>|\Z))""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _RAW = {t: re.compile(rf"</{t}\b[^>]*>|\Z", re.I) for t in ("script", "style", "textarea", "title", "noscript", "template", "iframe")}
-_NEVER = {"nav", "footer", "aside", "form", "head", "svg", "button", "select", "dialog", "menu", "figure"}
-_BOXES = _NEVER | {"article", "main", "header", "div", "section", "ul", "ol", "dl", "table", "body"}
+_NEVER = {"nav", "footer", "aside", "form", "head", "svg", "button", "select", "dialog", "menu"}
+_BOXES = _NEVER | {"article", "main", "header", "figure", "div", "section", "ul", "ol", "dl", "table", "body"}
 _VOID = {"br", "img", "hr", "input", "meta", "link", "wbr", "source", "col", "area", "base", "embed", "track"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img"}
 _INLINE |= {"ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}

@@ -20,6 +20,12 @@ def test_article_text_without_what_surrounds_it():
     assert [t for t, _ in blocks] == ["Big & small", "Onetwo three", "Four five"]
 
 
+def test_figures_keep_their_text_in_page_order():
+    page = "<article><p>Before<figure><pre>x = 1</pre><img><figcaption>A listing</figcaption></figure><p>After</article>"
+    blocks, *_ = main_text.parse_page(page)
+    assert [t for t, _ in blocks] == ["Before", "x = 1", "A listing", "After"]
+
+
 def test_subtrees_that_recur_on_a_host_are_deleted(spark):
     box = "<div><p>Read our best stories</p></div>"
     rows = [(i, f"http://a.example/{i}", f"<body>{box}<div><p>Story {i}</p></div>") for i in range(12)]

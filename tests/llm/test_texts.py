@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import tiktoken
@@ -107,3 +108,26 @@ def test_licences_are_found_despite_their_dress(spark, odd_docs):
     got = {(r["doc_id"], r["licence"], r["scope"]) for r in licence_scan.scan(docs, licence_scan.known_licences(spark)).collect()}
     assert got == {(1, "MIT", s) for s in ("document", "paragraph", "line")}
     assert licence_scan.scan(odd_docs, licence_scan.known_licences(spark)).collect() == []
+
+
+def test_full_licences_headers_and_identifiers_are_found(spark):
+    known = licence_scan.known_licences(spark)
+    folder = Path(licence_scan.__file__).parent / "licence_texts"
+    full = {file.stem: file.read_text("utf-8") for file in folder.iterdir()}
+    mit = licence_scan._MIT.replace("\n", "\n\n")
+    texts = {"MIT": f"Our tool\n\nCopyright 2020 A. Body\n\n{mit}\n\nThe end"}
+    texts |= {name: f"Our tool\n\n{text}\n\nThe end" for name, text in full.items()}
+    texts["part"] = "\n\n".join(mit.split("\n\n")[:2])
+    texts["spdx"] = "// SPDX-License-Identifier: (MIT OR GPL-2.0-or-later)\nint x;"
+    texts["header"] = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# More words"""
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    got = {(r["doc_id"], r["licence"], r["scope"]): r["n_found"] for r in licence_scan.scan(docs, known).collect()}
+    assert all(got.get((name, name, "paragraphs")) == 1 for name in ["MIT", *full])
+    assert {k[1:] for k in got if k[0] == "spdx"} == {("MIT", "line"), ("GPL-2", "line")}
+    assert {k[1:] for k in got if k[0] == "header"} == {("GPL-3", "paragraph")}
+    assert not any(k[0] == "part" for k in got)

@@ -65,6 +65,17 @@ def test_raking_meets_all_margins(spark):
         assert math.isclose(sum(r["tokens"] * r["weight"] for r in rows if r[m] == v), 50, rel_tol=1e-3)
 
 
+def test_mixing_meets_the_share_of_the_smallest_source(spark):
+    sizes = {"big": 330, **{f"s{i}": 33 for i in range(20)}, "small": 1}
+    rows = [(i, source, "en", "some words") for i, source in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string")
+    mixed = mixing.mix_sources(docs, {"source": 0.8}).groupBy("source").agg(F.sum(F.col("probability") * F.col("mix_tokens")).alias("held"))
+    held = {r["source"]: r["held"] for r in mixed.collect()}
+    for source, size in sizes.items():
+        want = size**0.8 / sum(n**0.8 for n in sizes.values())
+        assert math.isclose(held[source] / sum(held.values()), want, rel_tol=0.01)
+
+
 def test_mixing_and_domain_scores_of_odd_rows(odd_docs, no_docs):
     assert mixing.mix_sources(odd_docs, {"source": 0.5}).count() == 10
     assert mixing.mix_sources(no_docs, {}).collect() == []

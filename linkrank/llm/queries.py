@@ -1,4 +1,4 @@
-"""The operators bound to a folder of tables: documents, pages and labels."""
+"""The operators bound to a folder of tables: documents, labels, pages, benchmark and embeddings."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from linkrank.llm import (
     byte_bpe,
     domain_scores,
     exact_copies,
+    lexical_search,
     licence_scan,
     main_text,
     mixing,
@@ -18,6 +19,7 @@ from linkrank.llm import (
     quality_rules,
     toxicity,
     warc_bundles,
+    whitening,
 )
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -111,3 +113,23 @@ def domain_fit(spark: SparkSession, folder: str) -> DataFrame:
     good = _table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("target")).distinct()
     marked = docs.join(good, "doc_id", "left")
     return domain_scores.score(docs, domain_scores.train(marked))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents most like each benchmark item, to find test material in the corpus."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's 32 strongest uncorrelated components, a row each, to compare texts by them."""
+    whitened = whitening.whiten(_table(spark, folder, "embeddings"), k=32)
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "value")
+    return whitened.select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        "deviation",
+        F.col("value.whitened").alias("whitened"),
+        F.col("value.explained").alias("explained"),
+        "identity_error",
+    )

@@ -31,7 +31,7 @@ QUERY_BYTES = 1 << 20
 #: Entries of one bucket's table of impacts.
 BUCKET_CELLS = 1 << 22
 #: Bytes of written vectors in one task.
-TASK_BYTES = 64 << 20
+TASK_BYTES = 8 << 20
 #: The share of vectors, the longest, that is searched first to learn which scores are good.
 LEADING = 1 / 64
 #: So many of a query's heaviest terms bound its scores.

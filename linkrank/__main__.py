@@ -3,7 +3,9 @@
 ``inputs`` is a comma-separated list of dump files, folders or globs (plain,
 ``.gz`` or ``.bz2``). The sorted ranking is written to ``<out>/sorted`` as
 ``page<TAB>rank`` lines whose part files, read in name order, run from the
-highest rank down. With ``--state``, every completed round is saved under
+highest rank down. With ``--page-dump``, the inputs hold ``<page>`` elements that may
+span many lines; they are first written to ``<out>/pages``, a page per line, so
+that all of a page's links count. With ``--state``, every completed round is saved under
 that folder and a rerun with the same arguments continues after the last
 saved round. With ``--from-state``, the inputs are saved graph-state text
 files (``page<TAB>links#####rank``): their ranks are run for ``--rounds``
@@ -19,6 +21,7 @@ from pyspark.sql import SparkSession
 
 from linkrank.operators.rank import BASE, DAMPING, ROUNDS
 from linkrank.plans import jobs as J
+from linkrank.sources.page_dump import import_pages
 from linkrank.sources.state import read_state_files, write_ranking
 from linkrank.sources.text import dump_corpus, split_paths
 from linkrank.storage import require_absent
@@ -35,6 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--state", default=None, help="folder for resumable round state")
     parser.add_argument("--keep-rounds", action="store_true", help="with --state, keep every saved round")
     parser.add_argument("--single-file", action="store_true", help="one output file, for small rankings")
+    parser.add_argument("--page-dump", action="store_true", help="inputs hold <page> elements over many lines")
     parser.add_argument("--from-state", action="store_true", help="inputs are saved graph-state text files")
     args = parser.parse_args(argv)
 
@@ -46,12 +50,16 @@ def main(argv: list[str] | None = None) -> None:
         lines = read_state_files(spark, split_paths(args.inputs))
         J.resume_ranking(lines, f"{out}/sorted", f"{out}/quarantine", **options)
         return
+    inputs = args.inputs
+    if args.page_dump:
+        import_pages(spark, inputs, f"{out}/pages")
+        inputs = f"{out}/pages"
     if args.state:
         ranking = J.rank_resumable(
-            dump_corpus(spark, args.inputs), args.state, unique_lines=True, keep_rounds=args.keep_rounds, **options
+            dump_corpus(spark, inputs), args.state, unique_lines=True, keep_rounds=args.keep_rounds, **options
         )
     else:
-        ranking = J.rank_dump(spark, args.inputs, **options)
+        ranking = J.rank_dump(spark, inputs, **options)
     write_ranking(ranking, f"{out}/sorted", single_file=args.single_file, in_order=True)
 
 

@@ -42,17 +42,22 @@ def split_paths(spec: str | list[str]) -> list[str]:
     return [p.strip() for p in parts if p.strip()]
 
 
+def require_paths(spark: SparkSession, paths: str | list[str]) -> list[str]:
+    """The listed paths and globs; raises if one matches nothing."""
+    listed = split_paths(paths)
+    missing = [p for p in listed if not path_exists(spark, p)]
+    if missing:
+        raise FileNotFoundError(f"input paths do not exist: {missing}")
+    return listed
+
+
 def read_dump(spark: SparkSession, paths: str | list[str], check_exists: bool = True) -> DataFrame:
     """Every line of the dump files: ``path, block, row, line``.
 
     ``block`` is the split's byte offset in its file and ``row`` a row id that
     increases with line order inside a split.
     """
-    listed = split_paths(paths)
-    if check_exists:
-        missing = [p for p in listed if not path_exists(spark, p)]
-        if missing:
-            raise FileNotFoundError(f"input paths do not exist: {missing}")
+    listed = require_paths(spark, paths) if check_exists else split_paths(paths)
     if not listed:
         return spark.createDataFrame([], "path string, block bigint, row bigint, line string")
     return spark.read.text(listed).select(

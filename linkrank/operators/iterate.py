@@ -64,7 +64,9 @@ def sized_partitions(df: DataFrame, edges: DataFrame) -> int:
     return max(default_partitions(df), math.ceil(table_bytes(edges) / EDGE_BYTES_PER_PARTITION))
 
 
-def index_graph(graph: DataFrame, partitions: int | None = None, keep: tuple[str, ...] = ()) -> IndexedGraph:
+def index_graph(
+    graph: DataFrame, partitions: int | None = None, keep: tuple[str, ...] = (), aliases: DataFrame | None = None
+) -> IndexedGraph:
     """Give every page an id and lay out pages and resolved edges.
 
     ``graph`` holds ``page, links`` and any ``keep`` columns, which are carried
@@ -72,12 +74,16 @@ def index_graph(graph: DataFrame, partitions: int | None = None, keep: tuple[str
     ``monotonically_increasing_id`` and are fixed by writing the graph once
     as a Parquet scratch table. Without ``partitions``, the state's partition
     count follows the size of the resolved edges (:func:`sized_partitions`).
+    ``aliases`` (``alias, page``) are further names by which links reach a page.
     """
     numbered = write_scratch_table(
         graph.select("page", "links", *keep).withColumn("pid", F.monotonically_increasing_id()),
         "graph",
     )
     lookup = numbered.select(F.col("page").alias("_target"), F.col("pid").alias("dst"))
+    if aliases is not None:
+        named = aliases.join(lookup, F.col("page") == F.col("_target"))
+        lookup = lookup.union(named.select(F.col("alias").alias("_target"), "dst"))
     occurrences = numbered.select(F.col("pid").alias("src"), F.explode("links").alias("_target"))
     resolved = write_scratch_table(occurrences.join(lookup, "_target").select("src", "dst"), "edges")
     n = partitions or sized_partitions(graph, resolved)

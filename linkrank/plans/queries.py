@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.ordering import number_rows
 from linkrank.operators import graph as G
+from linkrank.operators import iterate, redirects, related
 from linkrank.operators import lines as L
+from linkrank.operators import network as N
 from linkrank.operators import rank as R
+from linkrank.operators import words as W
 from linkrank.plans import jobs as J
 from linkrank.plans import ranking as P
 from linkrank.sources import state as S
@@ -278,6 +281,75 @@ def build_link_graph(spark: SparkSession, folder: str) -> DataFrame:
     return state
 
 
+# The link network
+
+
+def _network(spark: SparkSession, folder: str) -> iterate.IndexedGraph:
+    return iterate.index_graph(_graph(spark, folder))
+
+
+def clicks_from_main_page(spark: SparkSession, folder: str, start: str = "Main Index") -> DataFrame:
+    """How many clicks each page lies from the main page; NULL if no reader gets there."""
+    return N.clicks_from(_network(spark, folder), start)
+
+
+def related_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """For each page, the ten pages most often linked from the same places, as suggestions."""
+    return related.related_pages(_network(spark, folder))
+
+
+def strongly_connected_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of pages among which readers can click back and forth; the largest is the wiki's core."""
+    return N.strongly_connected(_network(spark, folder))
+
+
+def link_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """A map of topics: groups of pages that link mostly among themselves."""
+    return N.link_communities(_network(spark, folder))
+
+
+def page_core_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep each page lies in the densely linked core of the wiki."""
+    return N.page_core_depth(_network(spark, folder))
+
+
+def page_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely the pages around each page are linked, to tell topics from hubs."""
+    return N.page_triangles(_network(spark, folder))
+
+
+# Redirects and search
+
+
+def resolve_redirects(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every redirect finally leads, and which ones run in a loop."""
+    return redirects.resolve_redirects(read_table(spark, folder, "wiki_redirects"))
+
+
+def rank_following_redirects(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job, past labels, sections and redirects; published as text."""
+    ranking = P.rank_following_redirects(wiki_corpus(spark, folder), read_table(spark, folder, "wiki_redirects"))
+    return _published(ranking, "ranking")
+
+
+def _index(spark: SparkSession, folder: str) -> DataFrame:
+    """The search index, written and read back."""
+    corpus = wiki_corpus(spark, folder)
+    out = scratch_path(spark, "word-index")
+    W.write_word_index(W.word_index(corpus, P.rank_corpus(corpus)), out)
+    return W.read_word_index(spark, out).drop("bucket")
+
+
+def ranked_word_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word with the pages that hold it, most important page first."""
+    return _index(spark, folder)
+
+
+def search_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """For each search query, the ten most important pages that hold all its words."""
+    return W.search_pages(_index(spark, folder), read_table(spark, folder, "search_queries"))
+
+
 # Saved state and published files
 
 

@@ -20,6 +20,7 @@ from linkrank.functions.ordering import RELATIVE_TIE, number_rows, rank_order, w
 from linkrank.operators import iterate
 from linkrank.operators.graph import graph_from_titled
 from linkrank.operators.rank import BASE, DAMPING, ROUNDS
+from linkrank.operators.redirects import resolve_redirects
 from linkrank.storage import materialize, write_scratch_table
 
 
@@ -127,6 +128,27 @@ def publish(ranks: DataFrame) -> DataFrame:
     return number_rows(with_ties(ranks.select("page", "rank")), rank_order()).select("position", "page", "rank")
 
 
+def reader_target(link: Column) -> Column:
+    """The title a link leads a reader to: without label, section and outer spaces."""
+    return F.trim(F.substring_index(F.substring_index(link, "|", 1), "#", 1))
+
+
+def rank_following_redirects(corpus: DataFrame, redirects: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """The whole job, with each link credited to the page that a reader would reach.
+
+    ``redirects`` has ``redirect_id, title, target``. A title that redirects is
+    no page, and its links are not followed. Links into a redirect loop or to a
+    missing page lose their share of the rank.
+    """
+    resolved = write_scratch_table(resolve_redirects(redirects), "resolved-redirects")
+    parsed = write_scratch_table(parse_corpus(corpus), "parsed")
+    graph = graph_of_parsed(parsed).join(resolved.select(F.col("title").alias("page")), "page", "left_anti")
+    graph = graph.select("page", F.transform("links", reader_target).alias("links"))
+    aliases = resolved.where("final_target is not null").select(F.col("title").alias("alias"), F.col("final_target").alias("page"))
+    prepared = Prepared(graph=iterate.index_graph(graph, aliases=aliases), n_pages=count_of_parsed(parsed))
+    return publish(pagerank_rounds(prepared, rounds))
+
+
 def build_link_graph(prepared: Prepared) -> DataFrame:
     """Round-zero state: ``page, links, rank`` with every rank at 1/N."""
     return prepared.graph.lists.select(

@@ -1,8 +1,9 @@
 """Line tables, read with fixed schemas.
 
 ``wiki_lines`` holds one row per delivered line, ``rank_state_lines`` one
-row per line of a saved graph state, and ``corpus_files`` the manifest of
-the dump directory. Tables are Parquet files named ``<name>.parquet`` under
+row per line of a saved graph state, ``corpus_files`` the manifest of the dump
+directory, ``wiki_redirects`` the titles that lead on to another one and
+``search_queries`` what readers searched for. Tables are Parquet files named ``<name>.parquet`` under
 a folder given by the caller; the schema is always stated, never inferred.
 """
 
@@ -19,6 +20,8 @@ SCHEMAS = {
         "file_id BIGINT, path STRING, codec STRING, line_ending STRING, "
         "has_bom BOOLEAN, delivered_at TIMESTAMP_NTZ"
     ),
+    "wiki_redirects": "redirect_id BIGINT, title STRING, target STRING",
+    "search_queries": "query_id BIGINT, query STRING, asked_at TIMESTAMP_NTZ",
     "part": "p_partkey BIGINT, p_name STRING",
     "lineitem": "l_orderkey BIGINT, l_partkey BIGINT, l_suppkey BIGINT, l_linenumber INT",
 }

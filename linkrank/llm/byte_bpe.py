@@ -30,7 +30,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _LETTER, _NUMBER, _SPACE, _OTHER = 1, 2, 3, 0
 _NONE = np.int32(2**31 - 1)
 #: Bytes of text whose distinct words are merged together.
-BLOCK = 8 << 20
+BLOCK = 2 << 20
 
 
 class Merges:
@@ -234,26 +234,39 @@ def _hash_spans(raw: np.ndarray, starts: np.ndarray, piece: int = 1 << 20) -> np
     return mix(np.concatenate(out))
 
 
-def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def decode_column(column: pa.Array, tokens: np.ndarray) -> pa.Array:
+    """The bytes that each row's ids spell."""
+    texts = [b"".join(tokens[np.frombuffer(x, "<u4")].tolist()) if x else b"" for x in column.to_pylist()]
+    return pa.array(texts, pa.binary())
+
+
+def encode(
+    docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None
+) -> DataFrame:
     """Add the token ids of each whole text as a binary column.
 
+    With ``decoded``, a column of that name holds the bytes that the ids spell,
+    as :func:`decode` gives them, from the same pass over the texts.
+
     The ids are little-endian unsigned 32-bit integers, four bytes each, equal
     to what the vocabulary's own library gives without special tokens. A null
     or empty text has no ids. All other columns are kept; one already named
-    ``ids`` is replaced.
+    ``ids`` or ``decoded`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    new = [c for c in (ids, decoded) if c]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges = _merges(shared)
+        tokens = np.array(merges.tokens, object)
         for batch in batches:
-            rest = batch.drop_columns([ids])
+            rest = batch.drop_columns(new)
             for start, part in text_slices(batch.column(text), BLOCK):
-                rows = rest.slice(start, len(part))
-                yield rows.append_column(ids, encode_column(part, merges).cast(pa.binary()))
+                coded = encode_column(part, merges).cast(pa.binary())
+                rows = rest.slice(start, len(part)).append_column(ids, coded)
+                yield rows.append_column(decoded, decode_column(coded, tokens)) if decoded else rows
 
-    plain = docs.withColumn(ids, F.lit(None).cast("binary"))
-    plain = plain.select(*[c for c in plain.columns if c != ids], ids)
+    plain = docs.select(*[c for c in docs.columns if c not in new], *[F.lit(None).cast("binary").alias(c) for c in new])
     return plain.mapInArrow(run, plain.schema)
 
 
@@ -268,11 +281,7 @@ def decode(docs: DataFrame, ranks_path: str, ids: str = "token_ids", data: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = np.array(shared.value, object)
         for batch in batches:
-            texts = [
-                b"".join(tokens[np.frombuffer(x, "<u4")].tolist()) if x else b""
-                for x in batch.column(ids).to_pylist()
-            ]
-            yield batch.drop_columns([data]).append_column(data, pa.array(texts, pa.binary()))
+            yield batch.drop_columns([data]).append_column(data, decode_column(batch.column(ids), tokens))
 
     plain = docs.withColumn(data, F.lit(None).cast("binary"))
     plain = plain.select(*[c for c in plain.columns if c != data], data)

@@ -72,8 +72,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token count, with digests of its token ids and of the text they spell."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    coded = byte_bpe.encode(docs, ranks_path()).drop("text")
-    return byte_bpe.decode(coded, ranks_path()).select(
+    return byte_bpe.encode(docs, ranks_path(), decoded="decoded").select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

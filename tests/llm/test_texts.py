@@ -22,6 +22,8 @@ def test_tokens_equal_the_library_and_decode_to_the_text(odd_docs, no_docs):
     for r in coded.collect():
         assert np.frombuffer(r["token_ids"], "<u4").tolist() == library.encode_ordinary(r["text"] or "")
         assert bytes(r["decoded"]).decode() == (r["text"] or "")
+    both = byte_bpe.encode(odd_docs.withColumn("decoded", F.lit(1)), ranks_path(), decoded="decoded")
+    assert sorted(both.select(coded.columns).collect(), key=repr) == sorted(coded.collect(), key=repr)
     assert byte_bpe.encode(no_docs, ranks_path()).collect() == []
 
 

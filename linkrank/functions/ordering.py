@@ -26,28 +26,30 @@ RELATIVE_TIE = 1e-12
 BROADCAST_BYTES = 16 << 20
 
 
-def with_ties(ranked: DataFrame) -> DataFrame:
+def with_ties(ranked: DataFrame, partitions: int | None = None) -> DataFrame:
     """Add ``tie``: the greatest rank that a row's ``rank`` is tied with, often its own.
 
     A rank is tied with the next greater one when they differ by at most
-    1e-12 relative, and with all that one is tied with.
+    1e-12 relative, and with all that one is tied with. ``partitions`` is the
+    number of partitions that ranks are sorted into, the session's if not given.
     """
     ranked = write_scratch_table(ranked, "ranked")
-    near = write_scratch_table(_near_ties(ranked.select(F.col("rank").alias("_rank"))), "near-ties")
+    near = write_scratch_table(_near_ties(ranked.select(F.col("rank").alias("_rank")), partitions), "near-ties")
     if table_bytes(near) <= BROADCAST_BYTES:
         near = F.broadcast(near)
     tied = ranked.join(near, F.col("rank") == F.col("_rank"), "left")
     return tied.withColumn("tie", F.coalesce("_tie", "rank")).drop("_rank", "_tie")
 
 
-def _near_ties(ranks: DataFrame) -> DataFrame:
+def _near_ties(ranks: DataFrame, partitions: int | None) -> DataFrame:
     """Distinct ranks that are tied with a greater one: ``_rank`` and the greatest, ``_tie``.
 
     Ranks are compared inside the partitions of a global sort; the last rank
     and the last tie of earlier partitions come from one row per partition.
     """
     ordered = materialize(
-        ranks.where("_rank is not null").distinct().orderBy(F.desc("_rank")).withColumn("_part", F.spark_partition_id())
+        ranks.where("_rank is not null").distinct().orderBy(F.desc("_rank")).withColumn("_part", F.spark_partition_id()),
+        partitions,
     )
     inside = Window.partitionBy("_part").orderBy(F.desc("_rank"))
     parts = Window.orderBy("_part")
@@ -71,18 +73,22 @@ def rank_order() -> list[Column]:
     return [F.desc_nulls_last("tie"), F.asc("page")]
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+def number_rows(
+    df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None
+) -> DataFrame:
     """Sort ``df`` globally and add 1-based positions, partition by partition.
 
     The sorted, tagged rows are checkpointed so the per-partition counts and
     the numbered rows come from the same materialized partitions. The offsets
     table has one row per partition, so its broadcast is bounded by the
-    partition count, not by the data.
+    partition count, not by the data. Rows are sorted into ``partitions``
+    partitions, the session's shuffle partition count if not given.
     """
     tagged = materialize(
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
+        .withColumn("_row", F.monotonically_increasing_id()),
+        partitions,
     )
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

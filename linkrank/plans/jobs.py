@@ -82,7 +82,7 @@ def rank_selected_files(
     else:
         parsed = write_scratch_table(P.parse_corpus(lines, "file_id"), "parsed")
         prepared = P.prepare_parsed(parsed.join(chosen, "file_id", "left_semi"), partitions, unique_lines)
-    return P.publish(P.pagerank_rounds(prepared, **options))
+    return P.publish(P.pagerank_rounds(prepared, **options), prepared.graph.partitions)
 
 
 def rank_dump(spark: SparkSession, paths: str | list[str], **options) -> DataFrame:
@@ -237,7 +237,7 @@ def rank_resumable(
         written = path
     if stop_after is not None and k < stop_after:
         return None
-    return P.publish(iterate.named(ig, ranks))
+    return P.publish(iterate.named(ig, ranks), ig.partitions)
 
 
 def resume_ranking(
@@ -264,7 +264,7 @@ def resume_ranking(
         require_absent(spark, quarantine)
         S.validate_state_lines(lines).write.json(quarantine)
     state = S.read_link_graph(lines)
-    ranking = P.publish(P.resume_from_state(state, rounds, damping, base, partitions))
+    ranking = P.publish(P.resume_from_state(state, rounds, damping, base, partitions), partitions)
     S.write_ranking(ranking, out, in_order=True)
     return ranking
 
@@ -346,4 +346,4 @@ def rank_state(spark: SparkSession, folder: str, partitions: int | None = None)
     graph = spark.read.parquet(f"{folder}/graph").select("page", "links")
     n_pages = spark.read.parquet(f"{folder}/count").select("n_pages").scalar()
     prepared = P.prepare_graph(graph, n_pages, partitions)
-    return P.publish(P.pagerank_rounds(prepared))
+    return P.publish(P.pagerank_rounds(prepared), prepared.graph.partitions)

@@ -116,16 +116,18 @@ def rank_corpus(
 ) -> DataFrame:
     """The whole job: ``position, page, rank`` after ten damped rounds."""
     prepared = prepare(corpus, partitions, unique_lines)
-    return publish(pagerank_rounds(prepared, rounds, damping, base))
+    return publish(pagerank_rounds(prepared, rounds, damping, base), prepared.graph.partitions)
 
 
-def publish(ranks: DataFrame) -> DataFrame:
+def publish(ranks: DataFrame, partitions: int | None = None) -> DataFrame:
     """Positions by rank descending, ties (relative 1e-12) by page ascending.
 
     The result's partitions hold consecutive positions in order, so it can
     be written without another sort (``write_ranking(..., in_order=True)``).
+    ``partitions`` is their number, best that of the ranking state.
     """
-    return number_rows(with_ties(ranks.select("page", "rank")), rank_order()).select("position", "page", "rank")
+    tied = with_ties(ranks.select("page", "rank"), partitions)
+    return number_rows(tied, rank_order(), partitions=partitions).select("position", "page", "rank")
 
 
 def reader_target(link: Column) -> Column:
@@ -146,7 +148,7 @@ def rank_following_redirects(corpus: DataFrame, redirects: DataFrame, rounds: in
     graph = graph.select("page", F.transform("links", reader_target).alias("links"))
     aliases = resolved.where("final_target is not null").select(F.col("title").alias("alias"), F.col("final_target").alias("page"))
     prepared = Prepared(graph=iterate.index_graph(graph, aliases=aliases), n_pages=count_of_parsed(parsed))
-    return publish(pagerank_rounds(prepared, rounds))
+    return publish(pagerank_rounds(prepared, rounds), prepared.graph.partitions)
 
 
 def build_link_graph(prepared: Prepared) -> DataFrame:
@@ -278,7 +280,8 @@ def rank_report(prepared: Prepared) -> DataFrame:
         .withColumn("dangling", F.col("out_degree") == 0)
         .drop("pid")
     )
-    return number_rows(with_ties(rows), rank_order()).select(
+    n = ig.partitions
+    return number_rows(with_ties(rows, n), rank_order(), partitions=n).select(
         "position", "page", "rank", "out_degree", "in_links", "in_sources", "dangling"
     )
 

@@ -7,6 +7,7 @@ import os
 
 import brute
 import pytest
+from corpora import corpus_of
 
 from linkrank.operators import graph as G
 from linkrank.operators import lines as L
@@ -292,3 +293,11 @@ def test_saved_state_is_refused_to_other_inputs_and_parameters(spark, corpus, ex
     want = brute.rank(g, n, rounds=2)
     got = {r["page"]: r["rank"] for r in J.rank_resumable(corpus, state_dir, rounds=2).collect()}
     assert all(close(got[p], v) for p, v in want.items())
+
+
+def test_published_ranking_keeps_the_partitions_of_the_state(spark):
+    """The final sort uses the state's partition count, not the session's."""
+    corpus = corpus_of(spark, [f"<title>P{i:02}</title>[[P{i * 7 % 40:02}]]" for i in range(40)])
+    ranking = P.rank_corpus(corpus, rounds=2, partitions=3)
+    assert ranking.rdd.getNumPartitions() == 3
+    assert [r.position for r in ranking.collect()] == list(range(1, 41))

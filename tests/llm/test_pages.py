@@ -11,19 +11,40 @@ from linkrank.llm import main_text, warc_bundles
 SCHEMA = "page_id long, url string, html string"
 
 
+def article(page: str) -> list[str]:
+    return main_text.choose_blocks(main_text.parse_page(page)[0], []).split("\n")
+
+
 def test_article_text_without_what_surrounds_it():
     page = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a>Home</a></nav>
     <article><h1>Big &amp; small</h1><p>One<b>two</b><br>three<p>Four
     five<div class="share">Share</div><form>Mail</form><script>x="</p>"</script><!-- no --></article>
     <div id="comments"><article>First!</article></div><aside>More</aside><footer>&copy; A</footer>"""
-    blocks, *_ = main_text.parse_page(page)
-    assert [t for t, _ in blocks] == ["Big & small", "Onetwo three", "Four five"]
+    assert article(page) == ["Big & small", "Onetwo three", "Four five"]
 
 
 def test_figures_keep_their_text_in_page_order():
     page = "<article><p>Before<figure><pre>x = 1</pre><img><figcaption>A listing</figcaption></figure><p>After</article>"
-    blocks, *_ = main_text.parse_page(page)
-    assert [t for t, _ in blocks] == ["Before", "x = 1", "A listing", "After"]
+    assert article(page) == ["Before", "x = 1", "A listing", "After"]
+
+
+def test_sections_named_like_site_parts_stay_in_an_article():
+    names = ['id="related-work"', 'class="share-prices"', 'id="social-history"', 'class="menu-planning wide"']
+    sections = "".join(f"<section {name}><p>Part {i}</p></section>" for i, name in enumerate(names))
+    page = f'<div class="site-menu">Menu</div><article>{sections}<div class="big ad">Buy</div><div id="comments">First!</div></article>'
+    assert article(page) == ["Part 0", "Part 1", "Part 2", "Part 3"]
+
+
+def test_a_teaser_does_not_hide_the_story():
+    page = "<body><div><p>The long main story of this page</p></div><article>Next one</article></body>"
+    assert article(page) == ["The long main story of this page", "Next one"]
+
+
+def test_deep_nesting_takes_linear_time():
+    blocks, subtrees = main_text.parse_page("<div>word " * 100_000 + "</p></section>" * 100_000)
+    assert len(blocks) == len(subtrees) == 100_000
+    assert main_text.choose_blocks(blocks, [s[1:] for s in subtrees]) == ""
+    assert len(main_text.choose_blocks(blocks, [])) == 499_999
 
 
 def test_subtrees_that_recur_on_a_host_are_deleted(spark):
@@ -42,13 +63,13 @@ def test_an_article_under_many_addresses_stays(spark):
     assert len(got) == 15 and {r["text"] for r in got} == {"The same story"}
 
 
-def test_repeated_parts_of_articles_stay(spark):
-    story = "<div><section>The same long story</section><section>told once a day</section></div>"
-    rows = [(i, f"http://a.example/{i}", f"<body><article><p>Day {i}</p>{story}</article>") for i in range(12)]
+def test_site_parts_leave_short_articles_but_rare_repeats_stay(spark):
+    promotion = "<div><section>Read all our stories for a small sum each month</section><section>Order today</section></div>"
+    rows = [(i, f"http://a.example/{i}", f"<body><article><p>Short story {i}</p>{promotion}</article>") for i in range(12)]
     table = "<table><td>Win<td>Loss</table>"
     rows += [(i, f"http://b.example/{i}", f"<body><article><p>Match number {i}</p>{table * (i % 20 == 0)}</article>") for i in range(100, 340)]
     got = {r["page_id"]: r["text"] for r in main_text.main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert all(got[i] == f"Day {i}\nThe same long story\ntold once a day" for i in range(12))
+    assert all(got[i] == f"Short story {i}" for i in range(12))
     assert all(got[i] == f"Match number {i}" + "\nWin\nLoss" * (i % 20 == 0) for i in range(100, 340))
 
 

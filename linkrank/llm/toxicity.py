@@ -24,8 +24,8 @@ from linkrank.storage import write_scratch_table
 
 #: Most texts of each label that training reads.
 SAMPLE = 6000
-#: Most terms that get weights: those whose share differs most between labels.
-TERMS = 4096
+#: Terms get weights if this share of the sampled texts holds them, and three texts at least.
+TERM_SHARE = 0.002
 _BITS = 20
 _PREFIXES = (4, 5, 6)
 _FACTORS = 4
@@ -48,13 +48,13 @@ class FactorizationMachine:
 def _margin(bias, weights, factors, rows, terms, n):
     total = bias + np.bincount(rows, weights[terms], n)
     sums = np.stack([np.bincount(rows, f[terms], n) for f in factors])
-    squares = np.bincount(rows, (factors[:, terms] ** 2).sum(0), n)
+    squares = np.bincount(rows, (factors**2).sum(0)[terms], n)
     return total + ((sums**2).sum(0) - squares) / 2, sums
 
 
 def _terms(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
     """Row offset, text numbers, term hashes and text count of each slice of a column."""
-    for start, part in text_slices(column, 4 << 20):
+    for start, part in text_slices(column, 1 << 20):
         hashes, bounds = hash_words(part, LETTERS, _PREFIXES)
         rows = np.repeat(np.arange(len(part)), np.diff(bounds))
         slots = (hashes >> np.uint64(64 - _BITS)).astype(np.int64)
@@ -68,8 +68,12 @@ def _sampled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(picked[0].union(picked[1])), "doc_id").select("text", "label")
 
 
-def _telling_terms(sample: DataFrame) -> np.ndarray:
-    """Hashes of the terms whose share of texts differs most between the labels, sorted."""
+def _common_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the terms that enough texts hold, and the scale of each.
+
+    A term whose share differs clearly between the labels has scale 1. Others
+    stay in at a tenth or more: alone they tell nothing, but in pairs they may.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros((2, 1 << _BITS), np.int64)
@@ -90,15 +94,17 @@ def _telling_terms(sample: DataFrame) -> np.ndarray:
     counts = write_scratch_table(counts.agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")), "terms")
     texts = counts.where("term = -1").first()
     if not texts or not texts["zeros"] or not texts["ones"]:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0)
     n0, n1 = texts["zeros"], texts["ones"]
     p = (F.col("ones") + F.col("zeros")) / (n0 + n1)
     z = F.abs(F.col("ones") / n1 - F.col("zeros") / n0) / F.sqrt(
         F.greatest(p * (1 - p), F.lit(1 / (n0 + n1))) * (1 / n0 + 1 / n1)
     )
-    telling = counts.where("term >= 0 and ones + zeros >= 3").withColumn("z", z).where("z >= 4.5")
-    rows = telling.orderBy(F.desc("z"), "term").limit(TERMS).select("term").collect()
-    return np.sort(np.array([r[0] for r in rows], np.int64))
+    enough = max(3.0, TERM_SHARE * (n0 + n1))
+    table = counts.where((F.col("term") >= 0) & (F.col("ones") + F.col("zeros") >= enough)).select("term", z.alias("z")).toArrow()
+    terms, z = (table.column(c).to_numpy() for c in ("term", "z"))
+    order = np.argsort(terms)
+    return terms[order], np.clip((z[order] / 6) ** 2, 0.1, 1)
 
 
 def _features(sample: DataFrame, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,7 +127,7 @@ def _features(sample: DataFrame, chosen: np.ndarray) -> tuple[np.ndarray, np.nda
     return rows, np.concatenate(terms), table.column("label").to_numpy()
 
 
-def train(docs: DataFrame, labels: DataFrame, rounds: int = 300) -> FactorizationMachine:
+def train(docs: DataFrame, labels: DataFrame, steps: int = 400) -> FactorizationMachine:
     """Fit the machine on up to :data:`SAMPLE` texts of either label.
 
     ``docs`` has ``doc_id, text`` and ``labels`` has ``doc_id, label``; labels
@@ -133,34 +139,45 @@ def train(docs: DataFrame, labels: DataFrame, rounds: int = 300) -> Factorizatio
     share = np.array([totals.get(0, 0), totals.get(1, 0)], float)
     bias = float(np.log((share[1] + 0.5) / (share[0] + 0.5)))
     sample = _sampled(docs.select("doc_id", "text"), labels)
-    chosen = _telling_terms(sample)
+    chosen, scales = _common_terms(sample)
     if not len(chosen):
         return FactorizationMachine(bias, chosen, np.zeros(0), np.zeros((_FACTORS, 0)))
     rows, terms, y = _features(sample, chosen)
-    n = len(y)
-
     # Each text weighs as much as its label has in all the labelled rows.
-    weight = (share / share.sum() / np.bincount(y, minlength=2))[y]
-    weights = np.zeros(len(chosen))
-    factors = np.random.default_rng(0).normal(0, 0.01, (_FACTORS, len(chosen)))
-    values = [np.array(bias), weights, factors]
+    weight = (share / share.sum() / (np.bincount(y, minlength=2) / len(y)))[y]
+    bias, weights, factors = _fit(rows, terms, y, weight, scales, steps)
+    return FactorizationMachine(bias, chosen, weights, factors)
+
+
+def _fit(rows, terms, y, weight, scales, steps, batch=256):
+    """Bias, weights and factors by Adam over small batches of texts; ``rows`` is sorted."""
+    draw, size = np.random.default_rng(0), len(scales)
+    bounds = np.searchsorted(rows, np.arange(len(y) + 1))
+    values = [np.zeros(1), np.zeros(size), draw.normal(0, 0.05, (_FACTORS, size))]
     moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
-    for step in range(1, rounds + 1):
-        margin, sums = _margin(values[0], values[1], values[2], rows, terms, n)
-        error = weight * (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - y)
-        pairs = np.stack(
-            [np.bincount(terms, error[rows] * (s[rows] - f[terms]), len(chosen)) for s, f in zip(sums, values[2], strict=True)]
-        )
+    queue = np.zeros(0, np.int64)
+    for step in range(1, steps + 1):
+        if len(queue) < batch:
+            queue = np.append(queue, draw.permutation(len(y)))
+        texts, queue = queue[:batch], queue[batch:]
+        n = len(texts)
+        held = np.concatenate([terms[bounds[i] : bounds[i + 1]] for i in texts])
+        of = np.repeat(np.arange(n), bounds[texts + 1] - bounds[texts])
+        weights, factors = values[1] * scales, values[2] * scales
+        margin, sums = _margin(values[0][0], weights, factors, of, held, n)
+        error = weight[texts] * (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - y[texts]) / n
+        pairs = [np.bincount(held, error[of] * (s[of] - f[held]), size) for s, f in zip(sums, factors, strict=True)]
         slopes = [
-            np.array(error.sum()),
-            np.bincount(terms, error[rows], len(chosen)) + 1e-5 * values[1],
-            pairs + 1e-4 * values[2],
+            error.sum(keepdims=True),
+            np.bincount(held, error[of], size) * scales + 1e-4 * values[1],
+            np.stack(pairs) * scales + 1e-4 * values[2],
         ]
+        rate = 0.03 * min(1, 2 * (1 - step / steps))
         for value, slope, (first, second) in zip(values, slopes, moments, strict=True):
             first += 0.1 * (slope - first)
-            second += 0.001 * (slope**2 - second)
-            value -= 0.05 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    return FactorizationMachine(float(values[0]), chosen, values[1], values[2])
+            second += 0.01 * (slope**2 - second)
+            value -= rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-6)
+    return float(values[0][0]), values[1] * scales, values[2] * scales
 
 
 def score(docs: DataFrame, machine: FactorizationMachine, text: str = "text", name: str = "score") -> DataFrame:

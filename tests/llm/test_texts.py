@@ -40,6 +40,21 @@ def test_toxicity_learns_terms_and_scores_odd_rows(spark, odd_docs, no_docs):
     assert toxicity.score(no_docs, constant).collect() == []
 
 
+def test_toxicity_learns_pairs_whose_words_tell_nothing_alone(spark):
+    """Either opinion of either group is as common in both labels; only their combination tells."""
+    draw = np.random.default_rng(1)
+    rows = []
+    for i in range(2000):
+        view, group = draw.integers(0, 2, 2)
+        words = [f"word{chr(97 + a)}{chr(97 + b)}" for a, b in draw.integers(0, 17, (12, 2))]
+        words[3], words[8] = ("grumbleheads", "splendid")[view], ("martians", "teapots")[group]
+        rows.append((i, " ".join(words), int(view == group)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    machine = toxicity.train(docs, docs.where("doc_id < 1600"))
+    tested = toxicity.score(docs.where("doc_id >= 1600"), machine)
+    assert tested.where((F.col("score") >= 0.5) == (F.col("label") == 1)).count() >= 390
+
+
 def test_binomial_tail_is_exact(spark):
     rows = spark.createDataFrame([(0, 50), (3, 200), (9, 1000)], "k long, n long")
     for r in rows.withColumn("p", quality_rules.log_binomial_tail(F.col("k"), F.col("n"), 0.02)).collect():

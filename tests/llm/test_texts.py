@@ -93,6 +93,21 @@ def test_mixing_meets_the_share_of_the_smallest_source(spark):
         assert math.isclose(held[source] / sum(held.values()), want, rel_tol=0.01)
 
 
+def test_topics_follow_the_words_and_not_the_file_layout(spark):
+    fields = [[f"{field}{chr(97 + i)}" for i in range(20)] for field in ("garden", "engine", "harbour")]
+    draw = np.random.default_rng(0)
+    rows = [(i, "a", "en", " ".join(draw.choice(fields[i % 3], 30)), 0.5) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string, probability double")
+    kept = ("mix_topic", "probability", "drawn")
+    first, second = (
+        {r["doc_id"]: tuple(r[c] for c in kept) for r in mixing.mix_sources(d, {"topic": 0.5}, topics=12).collect()}
+        for d in (docs.repartition(2), docs.repartition(7, "text"))
+    )
+    assert first == second and len(first) == 300
+    topics = [{topic for i, (topic, *_) in first.items() if i % 3 == k} for k in range(3)]
+    assert not (topics[0] & topics[1] or topics[1] & topics[2] or topics[0] & topics[2])
+
+
 def test_mixing_and_domain_scores_of_odd_rows(odd_docs, no_docs):
     assert mixing.mix_sources(odd_docs, {"source": 0.5}).count() == 10
     assert mixing.mix_sources(no_docs, {}).collect() == []

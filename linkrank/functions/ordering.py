@@ -26,45 +26,47 @@ RELATIVE_TIE = 1e-12
 BROADCAST_BYTES = 16 << 20
 
 
-def with_ties(ranked: DataFrame, partitions: int | None = None) -> DataFrame:
+def with_ties(ranked: DataFrame, partitions: int | None = None, within: str | None = None) -> DataFrame:
     """Add ``tie``: the greatest rank that a row's ``rank`` is tied with, often its own.
 
     A rank is tied with the next greater one when they differ by at most
-    1e-12 relative, and with all that one is tied with. ``partitions`` is the
+    1e-12 relative, and with all that one is tied with. Only ranks with equal
+    values of the column ``within`` are compared, if it is given. ``partitions`` is the
     number of partitions that ranks are sorted into, the session's if not given.
     """
     ranked = write_scratch_table(ranked, "ranked")
-    near = write_scratch_table(_near_ties(ranked.select(F.col("rank").alias("_rank")), partitions), "near-ties")
+    group = F.col(within) if within else F.lit(0)
+    near = _near_ties(ranked.select(group.alias("_group"), F.col("rank").alias("_rank")), partitions)
+    near = write_scratch_table(near, "near-ties")
     if table_bytes(near) <= BROADCAST_BYTES:
         near = F.broadcast(near)
-    tied = ranked.join(near, F.col("rank") == F.col("_rank"), "left")
-    return tied.withColumn("tie", F.coalesce("_tie", "rank")).drop("_rank", "_tie")
+    tied = ranked.join(near, (F.col("rank") == F.col("_rank")) & (group == F.col("_group")), "left")
+    return tied.withColumn("tie", F.coalesce("_tie", "rank")).drop("_group", "_rank", "_tie")
 
 
 def _near_ties(ranks: DataFrame, partitions: int | None) -> DataFrame:
-    """Distinct ranks that are tied with a greater one: ``_rank`` and the greatest, ``_tie``.
+    """Distinct ranks of each group that are tied with a greater one: ``_group, _rank`` and the greatest, ``_tie``.
 
     Ranks are compared inside the partitions of a global sort; the last rank
-    and the last tie of earlier partitions come from one row per partition.
+    and the last tie of earlier partitions come from one row per partition and group.
     """
-    ordered = materialize(
-        ranks.where("_rank is not null").distinct().orderBy(F.desc("_rank")).withColumn("_part", F.spark_partition_id()),
-        partitions,
-    )
-    inside = Window.partitionBy("_part").orderBy(F.desc("_rank"))
-    parts = Window.orderBy("_part")
-    last = ordered.groupBy("_part").agg(F.min("_rank").alias("_last"))
-    last = last.select("_part", F.lag("_last").over(parts).alias("_last"))
+    sorted_ranks = ranks.where("_rank is not null").distinct().orderBy("_group", F.desc("_rank"))
+    ordered = materialize(sorted_ranks.withColumn("_part", F.spark_partition_id()), partitions)
+    place = ["_part", "_group"]
+    inside = Window.partitionBy(*place).orderBy(F.desc("_rank"))
+    parts = Window.partitionBy("_group").orderBy("_part")
+    last = ordered.groupBy(*place).agg(F.min("_rank").alias("_last"))
+    last = last.select(*place, F.lag("_last").over(parts).alias("_last"))
     greater = F.coalesce(F.lag("_rank").over(inside), F.col("_last"))
     apart = greater.isNull() | (F.col("_rank") < greater - F.abs(greater) * RELATIVE_TIE)
-    marked = ordered.join(F.broadcast(last), "_part").withColumn("_head", F.when(apart, F.col("_rank")))
-    heads = marked.groupBy("_part").agg(F.min("_head").alias("_earlier"))
+    marked = ordered.join(F.broadcast(last), place).withColumn("_head", F.when(apart, F.col("_rank")))
+    heads = marked.groupBy(*place).agg(F.min("_head").alias("_earlier"))
     earlier = F.min("_earlier").over(parts.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        marked.join(F.broadcast(heads.select("_part", earlier.alias("_earlier"))), "_part")
+        marked.join(F.broadcast(heads.select(*place, earlier.alias("_earlier"))), place)
         .withColumn("_tie", F.coalesce(F.min("_head").over(inside), F.col("_earlier")))
         .where("_tie <> _rank")
-        .select("_rank", "_tie")
+        .select("_group", "_rank", "_tie")
     )
 
 

@@ -332,6 +332,11 @@ def rank_following_redirects(spark: SparkSession, folder: str) -> DataFrame:
     return _published(ranking, "ranking")
 
 
+def yearly_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranking at the end of each year, to show how pages gained or lost importance."""
+    return P.yearly_ranking(wiki_corpus(spark, folder))
+
+
 def _index(spark: SparkSession, folder: str) -> DataFrame:
     """The search index, written and read back."""
     corpus = wiki_corpus(spark, folder)

@@ -151,6 +151,51 @@ def rank_following_redirects(corpus: DataFrame, redirects: DataFrame, rounds: in
     return publish(pagerank_rounds(prepared, rounds), prepared.graph.partitions)
 
 
+#: A page revision's time; times in this form sort as text.
+_REVISED = "<timestamp>([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z)</timestamp>"
+
+
+def yearly_ranking(corpus: DataFrame, first: int = 2004, last: int = 2025, rounds: int = ROUNDS) -> DataFrame:
+    """The ranking as it stood at the end of each year: ``year, position, page, rank``.
+
+    A year's graph has each title's latest revision up to then, and its line count
+    only the lines revised by then; lines without a revision time are left out.
+    All years are ranked in the same rounds: a page of the graph is a title in a
+    year, and its links lead to titles in that year. Each revision is parsed once,
+    and repeated only for the years in which it was the latest.
+    """
+    revised = F.regexp_extract("line", _REVISED, 1)
+    lines = parse_corpus(corpus.withColumn("revised", revised).where("revised <> ''"), "revised")
+    year = F.greatest(F.substring("revised", 1, 4).cast("int"), F.lit(first))
+    lines = write_scratch_table(lines.withColumn("year", year).where(F.col("year") <= last), "revisions")
+
+    years = lines.sparkSession.range(first, last + 1).select(F.col("id").cast("int").alias("year"))
+    added = years.join(lines.groupBy("year").agg(F.count_distinct("line_no").alias("n")), "year", "left")
+    so_far = F.sum("n").over(Window.orderBy("year"))
+    starts = added.select("year", F.try_divide(F.lit(1.0), so_far).alias("first_rank"))
+
+    latest = F.max_by("links", F.struct("revised", "line_no")).alias("links")
+    versions = lines.select("year", "revised", "line_no", "links", F.explode("titles").alias("title"))
+    versions = versions.groupBy("title", "year").agg(latest)
+    following = F.lead("year", 1, last + 1).over(Window.partitionBy("title").orderBy("year"))
+    valid = versions.withColumn("until", following - 1).withColumn("year", F.explode(F.sequence("year", "until")))
+
+    def in_year(title: Column) -> Column:
+        return F.struct(F.col("year").alias("year"), title.alias("title"))
+
+    graph = valid.join(F.broadcast(starts), "year").select(
+        in_year(F.col("title")).alias("page"), F.transform("links", in_year).alias("links"), "first_rank"
+    )
+    ig = iterate.index_graph(graph, keep=("first_rank",))
+    ranks = iterate.named(ig, iterate.iterate(ig, iterate.start(ig, F.col("first_rank")), rounds)[-1])
+    tied = with_ties(ranks.select("page.year", F.col("page.title").alias("page"), "rank"), ig.partitions, within="year")
+    placed = number_rows(tied, [F.asc("year"), *rank_order()], "place", ig.partitions)
+    before = placed.groupBy("year").agg((F.min("place") - 1).alias("before"))
+    return placed.join(F.broadcast(before), "year").select(
+        "year", (F.col("place") - F.col("before")).alias("position"), "page", "rank"
+    )
+
+
 def build_link_graph(prepared: Prepared) -> DataFrame:
     """Round-zero state: ``page, links, rank`` with every rank at 1/N."""
     return prepared.graph.lists.select(

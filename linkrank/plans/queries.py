@@ -493,9 +493,13 @@ def _drain(query) -> None:
         raise RuntimeError(f"streaming query failed: {failure}")
 
 
+#: A batch of the feed takes files of about this many bytes, so small files share one.
+FEED_BATCH_BYTES = 256 << 20
+
+
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the line table's files, whether it is one file or a folder of part files."""
-    return SF.line_stream(spark, f"{folder}/wiki_lines.parquet*", files_per_batch=1)
+    return SF.line_stream(spark, f"{folder}/wiki_lines.parquet*", bytes_per_batch=FEED_BATCH_BYTES)
 
 
 def stream_count_pages(spark: SparkSession, folder: str) -> DataFrame:

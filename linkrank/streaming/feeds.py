@@ -39,22 +39,29 @@ from linkrank.operators.graph import link_edges, missing_link_targets
 from linkrank.operators.lines import as_corpus, late_lines
 from linkrank.plans.jobs import graph_state, latest_lists
 from linkrank.sources.tables import SCHEMAS
-from linkrank.storage import is_complete, list_folders
+from linkrank.storage import is_complete, list_folders, path_exists
 
 
 def line_stream(
-    spark: SparkSession, folder: str, file_pattern: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    file_pattern: str | None = None,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream line-table Parquet files arriving in ``folder``, with the fixed schema.
 
     ``file_pattern`` (a glob on file names) picks the line files when the
-    folder holds other tables too.
+    folder holds other tables too. A batch takes ``files_per_batch`` files, or
+    files of about ``bytes_per_batch`` bytes, which suits feeds of many small files.
     """
     reader = spark.readStream.schema(SCHEMAS["wiki_lines"])
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(folder)
 
 
@@ -72,10 +79,10 @@ def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
 
 def commit_batch(df: DataFrame, root: str, batch_id: int) -> bool:
     """Write ``df`` as batch ``batch_id`` unless that batch is already committed."""
-    spark = df.sparkSession
-    if batch_id in committed_batches(spark, root):
+    folder = f"{root}/batch={batch_id:010d}-"
+    if path_exists(df.sparkSession, f"{folder}*/_SUCCESS"):
         return False
-    df.write.parquet(f"{root}/batch={batch_id:010d}-{uuid.uuid4().hex}")
+    df.write.parquet(f"{folder}{uuid.uuid4().hex}")
     return True
 
 
@@ -134,19 +141,22 @@ def graph_as_of(spark: SparkSession, table: str, upto: int | None = None) -> Dat
     """The graph after batch ``upto`` (default: the latest committed batch).
 
     The latest snapshot at or before ``upto`` is merged with the deltas of the
-    batches after it: one aggregation over at most ``compact_every`` deltas
-    on top of the snapshot.
+    batches after it, in one aggregation.
     """
+    snapshot, deltas = _parts_as_of(spark, table, upto)
+    if not snapshot + deltas:
+        return spark.createDataFrame([], _GRAPH_SCHEMA)
+    return latest_lists(spark.read.schema(_GRAPH_SCHEMA).parquet(*snapshot, *deltas))
+
+
+def _parts_as_of(spark: SparkSession, table: str, upto: int | None) -> tuple[list[str], list[str]]:
+    """Folders of the latest snapshot at or before batch ``upto``, if any, and of the deltas after it."""
     snapshots = committed_batches(spark, f"{table}/snapshots")
     deltas = committed_batches(spark, f"{table}/deltas")
     done = [b for b in snapshots if upto is None or b <= upto]
-    since = max(done) if done else -1
-    paths = [snapshots[since]] if done else []
-    paths += [p for b, p in sorted(deltas.items()) if b > since and (upto is None or b <= upto)]
-    if not paths:
-        return spark.createDataFrame([], _GRAPH_SCHEMA)
-    parts = spark.read.schema(_GRAPH_SCHEMA).parquet(*paths)
-    return latest_lists(parts)
+    since = max(done, default=-1)
+    later = [p for b, p in sorted(deltas.items()) if b > since and (upto is None or b <= upto)]
+    return [snapshots[since]] if done else [], later
 
 
 def link_graph_upsert_stream(

@@ -146,3 +146,14 @@ def test_line_count_survives_a_lost_commit_record(spark, tmp_path):
     spark.createDataFrame(rows[:5] + [(99, 0, "new", None)], schema).write.mode("append").parquet(f"{tmp_path}/lines")
     SF.count_pages_stream(SF.line_stream(spark, f"{tmp_path}/lines"), f"{root}/sink", f"{root}/checkpoint", True).awaitTermination()
     assert SF.count_pages_view(spark, f"{root}/sink").first()[0] == 21
+
+
+def test_small_files_of_a_feed_share_a_batch(spark, tmp_path):
+    from linkrank.plans import queries as Q
+
+    table = f"{tmp_path}/wiki_lines.parquet"
+    _all_rows(spark).repartition(6).write.parquet(table)
+    root = scratch_path(spark, "test-batches")
+    SF.count_pages_stream(Q._feed(spark, str(tmp_path)), f"{root}/sink", f"{root}/cp", True).awaitTermination()
+    assert list(SF.committed_batches(spark, f"{root}/sink")) == [0]
+    assert SF.count_pages_view(spark, f"{root}/sink").first()["n_pages"] == 6

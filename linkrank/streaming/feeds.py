@@ -12,9 +12,9 @@ folder by ``foreachBatch``, plus a view that reads the committed state:
   The state grows with the number of lines, so large feeds want the
   RocksDB state store provider.
 * ``link_graph_upsert_stream``: the link graph as a table keyed by page. Each
-  batch appends its own winners as a delta; every few batches the deltas are
-  folded into a snapshot. Reading the table merges the latest snapshot with
-  the later deltas, the greatest line number winning.
+  batch appends its own winners as a delta; once the deltas are as large as
+  the last snapshot, all are folded into a new one. Reading the table merges the
+  latest snapshot with the later deltas, the greatest line number winning.
 * ``missing_targets_view``: wanted pages over the current graph version, so
   replaced link lists and newly arrived titles are accounted for.
 * ``arrivals_stream``: every arriving row's line number and arrival time,
@@ -39,7 +39,7 @@ from linkrank.operators.graph import link_edges, missing_link_targets
 from linkrank.operators.lines import as_corpus, late_lines
 from linkrank.plans.jobs import graph_state, latest_lists
 from linkrank.sources.tables import SCHEMAS
-from linkrank.storage import is_complete, list_folders, path_exists
+from linkrank.storage import folder_bytes, is_complete, list_folders, path_exists
 
 
 def line_stream(
@@ -170,7 +170,9 @@ def link_graph_upsert_stream(
 
     A batch writes only its own winners (one row per title it carries) as a
     delta, so its cost follows the batch, not the graph. Every
-    ``compact_every`` batches the deltas are folded into a new snapshot. A
+    ``compact_every`` batches the deltas are folded into a new snapshot if they
+    have grown as large as the last one, so all snapshots together cost no more
+    than a few times the deltas. A
     page's row changes only for a line with a greater line number, so late
     lines with smaller numbers and redelivered copies change nothing.
     """
@@ -179,7 +181,9 @@ def link_graph_upsert_stream(
         spark = batch.sparkSession
         commit_batch(graph_state(as_corpus(batch)), f"{table}/deltas", batch_id)
         if (batch_id + 1) % compact_every == 0:
-            if batch_id not in committed_batches(spark, f"{table}/snapshots"):
+            snapshot, deltas = _parts_as_of(spark, table, batch_id)
+            folded, added = (sum(folder_bytes(spark, path) for path in part) for part in (snapshot, deltas))
+            if deltas and added >= folded:
                 commit_batch(graph_as_of(spark, table, batch_id), f"{table}/snapshots", batch_id)
 
     return _start(stream, handle, checkpoint, available_now)

@@ -157,3 +157,15 @@ def test_small_files_of_a_feed_share_a_batch(spark, tmp_path):
     SF.count_pages_stream(Q._feed(spark, str(tmp_path)), f"{root}/sink", f"{root}/cp", True).awaitTermination()
     assert list(SF.committed_batches(spark, f"{root}/sink")) == [0]
     assert SF.count_pages_view(spark, f"{root}/sink").first()["n_pages"] == 6
+
+
+def test_snapshots_are_written_only_once_deltas_have_caught_up(spark, tmp_path):
+    for k in range(6):
+        rows = [(i, 0, f"<title>P{k} {i}</title> [[A{i}]]", T0) for i in range(k * 400, k * 400 + 400)]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/feed/delivery={k}")
+    root = scratch_path(spark, "test-snapshots")
+    stream = SF.line_stream(spark, f"{tmp_path}/feed/delivery=*", files_per_batch=1)
+    SF.link_graph_upsert_stream(stream, f"{root}/table", f"{root}/cp", True, compact_every=1).awaitTermination()
+    assert len(SF.committed_batches(spark, f"{root}/table/deltas")) == 6
+    assert 1 < len(SF.committed_batches(spark, f"{root}/table/snapshots")) < 6
+    assert SF.link_graph_view(spark, f"{root}/table").count() == 2400

@@ -108,6 +108,15 @@ def test_topics_follow_the_words_and_not_the_file_layout(spark):
     assert not (topics[0] & topics[1] or topics[1] & topics[2] or topics[0] & topics[2])
 
 
+def test_topics_count_the_words_of_every_text(spark):
+    common = [f"shared common{chr(97 + i)}" for i in range(26)]
+    texts = spark.range(6000).select(F.element_at(F.array(*map(F.lit, common)), (F.col("id") % 26 + 1).cast("int")).alias("text"))
+    counted = mixing._word_counts(texts.union(spark.createDataFrame([("rare words here",)] * 3, "text string")))
+    assert counted.count() == 6003
+    held = mixing._added_up(counted, lambda counts: np.count_nonzero(counts, axis=0), 1)[0]
+    assert held.max() == 6000 and np.count_nonzero(held == 3) == 3
+
+
 def test_mixing_and_domain_scores_of_odd_rows(odd_docs, no_docs):
     assert mixing.mix_sources(odd_docs, {"source": 0.5}).count() == 10
     assert mixing.mix_sources(no_docs, {}).collect() == []

@@ -30,30 +30,39 @@ def body(line: Column) -> Column:
 
 
 def word_index(corpus: DataFrame, ranking: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
-    """``word, position, page, occurrences`` over every page's title and latest text.
+    """``word, position, page, occurrences, place`` over every page's title and latest text.
 
-    ``ranking`` is a published one. A word on most pages is numbered in blocks of
-    pages: the pages of earlier blocks are counted first, so no task needs all.
+    ``ranking`` is a published one, and ``place`` a page's position in it. A word
+    on more pages than a block holds is numbered in blocks of pages: the pages of
+    earlier blocks are counted first, so no task needs all. The rows are shuffled
+    once, into the layout that :func:`write_word_index` writes.
     """
     line = F.col("line")
     titled = corpus.select("line_no", F.explode(markup.titles(line)).alias("page"), body(line).alias("body"))
     texts = titled.groupBy("page").agg(F.max_by("body", "line_no").alias("body"))
     found = F.explode(words(F.concat_ws(" ", "page", "body"))).alias("word")
     placed = texts.join(ranking.select("page", F.col("position").alias("place")), "page").select("page", "place", found)
-    counted = write_scratch_table(
-        placed.groupBy("word", "place", "page")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .withColumn("block", block_of(F.col("place"), block_bits)),
-        "page-words",
-    )
+    counted = write_scratch_table(placed.groupBy("word", "place", "page").agg(F.count(F.lit(1)).alias("occurrences")), "page-words")
+
+    n = F.count(F.lit(1)).alias("n")
+    common = counted.groupBy("word").agg(n).where(F.col("n") > 1 << block_bits).select("word")
+    block = block_of(F.col("place"), block_bits).alias("block")
     earlier = Window.partitionBy("word").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = counted.groupBy("word", "block").agg(F.count(F.lit(1)).alias("n"))
+    blocks = counted.select("word", block).join(F.broadcast(common), "word").groupBy("word", "block").agg(n)
     blocks = blocks.select("word", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    inside = F.row_number().over(Window.partitionBy("word", "block").orderBy("place"))
+    # Only blocks of common words are listed, so there is about one for each full block of rows.
+    blocks = F.broadcast(write_scratch_table(blocks, "word-blocks"))
+
+    rows = counted.select("*", block).join(blocks, ["word", "block"], "left")
+    rows = rows.withColumn("block", F.when(F.col("before").isNotNull(), F.col("block")))
+    parts = 1 + 4 * int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions")) // BUCKETS
+    dealt = {"bucket": _bucket(F.col("word")), "part": F.pmod(F.xxhash64("block", "word"), F.lit(parts))}
+    inside = F.row_number().over(Window.partitionBy("bucket", "word", "block", "part").orderBy("place"))
     return (
-        counted.withColumn("inside", inside)
-        .join(blocks, ["word", "block"])
-        .select("word", (F.col("before") + F.col("inside")).alias("position"), "page", "occurrences")
+        rows.withColumns(dealt)
+        .repartition("bucket", "part")
+        .withColumn("position", F.coalesce("before", F.lit(0)) + inside)
+        .select("word", "position", "page", "occurrences", "place")
     )
 
 
@@ -64,17 +73,17 @@ def _bucket(word: Column) -> Column:
 def write_word_index(index: DataFrame, out: str) -> None:
     """Write an index so that one word is read from one folder, and there from few blocks of few files.
 
-    A very common word is spread over several files. An ``out`` that exists is refused.
+    The rows stay in the partitions of :func:`word_index`, which spreads a very
+    common word over several files. An ``out`` that exists is refused.
     """
     require_absent(index.sparkSession, out)
-    order = ["bucket", "word", "position"]
-    sorted_rows = index.withColumn("bucket", _bucket(F.col("word"))).repartitionByRange(*order).sortWithinPartitions(*order)
-    sorted_rows.write.partitionBy("bucket").parquet(out)
+    sorted_rows = index.withColumn("bucket", _bucket(F.col("word"))).sortWithinPartitions("bucket", "word", "position")
+    sorted_rows.write.partitionBy("bucket").parquet(out, compression="zstd")
 
 
 def read_word_index(spark: SparkSession, path: str) -> DataFrame:
-    """``word, position, page, occurrences`` and the ``bucket`` folder of a written index."""
-    schema = "word string, position long, page string, occurrences long, bucket int"
+    """``word, position, page, occurrences, place`` and the ``bucket`` folder of a written index."""
+    schema = "word string, position long, page string, occurrences long, place long, bucket int"
     return spark.read.schema(schema).parquet(path)
 
 

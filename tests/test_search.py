@@ -63,6 +63,12 @@ def test_word_index(spark, index):
     assert not [r for r in rows if r.page == "!?"]
 
 
+def test_index_rows_are_shuffled_once_after_counting(spark, index):
+    plan = index[0]._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_one_word_is_read_from_one_folder(spark, index, tmp_path):
     out = str(tmp_path / "index")
     W.write_word_index(index[0], out)

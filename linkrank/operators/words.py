@@ -6,6 +6,8 @@ order of the published ranking.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ from linkrank.storage import require_absent, write_scratch_table
 BUCKETS = 64
 #: A word's pages are numbered in blocks of at most 2 to this power.
 BLOCK_BITS = 16
+#: So many sets of searched words are looked up together in a block.
+_SETS = 1 << 16
+#: A word on fewer pages of a block gets no bitmap there.
+_FEW = 512
 
 
 def words(text: Column) -> Column:
@@ -93,28 +99,67 @@ def pages_with(index: DataFrame, word: str) -> DataFrame:
     return index.where((F.col("bucket") == _bucket(F.lit(asked))) & (F.col("word") == asked)).drop("bucket").orderBy("position")
 
 
-def search_pages(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+class _Pages:
+    """The pages of one block that hold each word, as offsets in the block."""
+
+    def __init__(self, words: list[str], offsets: pa.ListArray):
+        flat, ends = offsets.flatten().to_numpy(), np.cumsum(offsets.value_lengths().to_numpy())
+        self.held = {w: np.sort(part) for w, part in zip(words, np.split(flat, ends[:-1]), strict=True)} if words else {}
+        self.bits: dict[str, np.ndarray] = {}
+
+    def with_all(self, asked: list[str]) -> np.ndarray:
+        """Offsets of the pages that hold all words, found from the rarest word's."""
+        lists = [self.held.get(w) for w in asked]
+        if any(x is None for x in lists):
+            return np.zeros(0, np.int32)
+        rarest, *others = sorted(asked, key=lambda w: len(self.held[w]))
+        left = self.held[rarest]
+        for word in others:
+            if len(self.held[word]) < _FEW:
+                left = np.intersect1d(left, self.held[word], assume_unique=True)
+                continue
+            if word not in self.bits:
+                marks = np.zeros(1 << BLOCK_BITS, bool)
+                marks[self.held[word]] = True
+                self.bits[word] = np.packbits(marks, bitorder="little")
+            left = left[(self.bits[word][left >> 3] >> (left & 7) & 1).astype(bool)]
+        return left
+
+
+def search_pages(index: DataFrame, queries: DataFrame, k: int = 10, ranking: DataFrame | None = None) -> DataFrame:
     """``query_id, position, page, matches``: the ``k`` first pages that hold all words of each query.
 
-    Equal sets of words are answered once. Candidates come from the rarest word
-    of a query, in that word's order, and are looked up under its other words.
+    Equal sets of words are answered once. Each block of pages is searched for
+    all of them where its word lists are, and gives only the number of matches
+    and the first ``k``; matching pages are never listed in full. ``ranking`` is that of
+    the index, for the titles; without it they are gathered from the index.
     """
     asked = queries.select("query_id", F.array_sort(F.array_distinct(words(F.coalesce("query", F.lit(""))))).alias("asked"))
     asked = write_scratch_table(asked.where(F.size("asked") > 0), "asked-words")
-    sets = asked.select("asked").distinct()
-    each = sets.select("asked", F.explode("asked").alias("word"))
-    used = index.join(each.select("word").distinct(), "word", "left_semi").select("word", "position", "page")
-    used = write_scratch_table(used, "asked-pages")
-    sizes = each.join(used.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word", "left")
-    # A word on no page comes first, so that its query finds nothing.
-    rarest = sizes.groupBy("asked").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word"))["word"].alias("word"))
-    candidates = rarest.join(used, "word").select("asked", "position", "page", F.array_except("asked", F.array("word")).alias("others"))
-    single = candidates.where(F.size("others") == 0).select("asked", "position", "page")
-    looked_up = candidates.select("asked", "position", "page", F.size("others").alias("n"), F.explode("others").alias("word"))
-    held = looked_up.join(used.select("word", "page"), ["word", "page"], "left_semi")
-    whole = held.groupBy("asked", "position", "page").agg(F.count(F.lit(1)).alias("held"), F.first("n").alias("n")).where("held = n")
-    found = write_scratch_table(single.union(whole.select("asked", "position", "page")), "matching-pages")
-    first = F.row_number().over(Window.partitionBy("asked").orderBy("position"))
-    best = found.select("asked", "page", first.alias("position")).where(F.col("position") <= k)
-    matches = found.groupBy("asked").agg(F.count(F.lit(1)).alias("matches"))
-    return asked.join(best.join(matches, "asked"), "asked").select("query_id", "position", "page", "matches")
+    sets = write_scratch_table(asked.select("asked").distinct(), "asked-sets")
+    parts = 1 + sets.count() // _SETS
+    used = index.join(sets.select(F.explode("asked").alias("word")).distinct(), "word", "left_semi")
+    offset = F.col("place").bitwiseAND((1 << BLOCK_BITS) - 1).cast("int")
+    lists = used.groupBy("word", block_of(F.col("place"), BLOCK_BITS).alias("block")).agg(F.collect_list(offset).alias("offsets"))
+    lists = write_scratch_table(lists, "word-lists")
+    each = lists.select("*", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    part = F.pmod(F.xxhash64("asked"), F.lit(parts)).cast("int").alias("part")
+    asked_of = sets.select("asked", part).crossJoin(F.broadcast(lists.select(F.col("block").alias("of_block")).distinct()))
+
+    def search(held: pa.Table, wanted: pa.Table) -> pa.Table:
+        pages = _Pages(held.column("word").to_pylist(), held.column("offsets").combine_chunks())
+        before = held.column("block")[0].as_py() << BLOCK_BITS if held.num_rows else 0
+        found = [pages.with_all(words) for words in wanted.column("asked").to_pylist()]
+        some = np.flatnonzero([len(x) for x in found])
+        first = [(found[i][:k].astype(np.int64) + before).tolist() for i in some]
+        columns = [wanted.column("asked").take(pa.array(some)), pa.array([len(found[i]) for i in some], pa.int64()), pa.array(first, pa.list_(pa.int64()))]
+        return pa.table(columns, ["asked", "n", "first"])
+
+    schema = "asked array<string>, n long, first array<long>"
+    found = each.groupBy("block", "part").cogroup(asked_of.groupBy("of_block", "part")).applyInArrow(search, schema)
+    found = write_scratch_table(found, "matching-pages")
+    order = F.row_number().over(Window.partitionBy("asked").orderBy("place"))
+    best = found.select("asked", F.explode("first").alias("place")).withColumn("position", order).where(F.col("position") <= k)
+    titles = index.select("place", "page").distinct() if ranking is None else ranking.select(F.col("position").alias("place"), "page")
+    matches = found.groupBy("asked").agg(F.sum("n").alias("matches"))
+    return asked.join(best.join(titles, "place").join(matches, "asked"), "asked").select("query_id", "position", "page", "matches")

@@ -353,8 +353,8 @@ def ranked_word_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_pages(spark: SparkSession, folder: str) -> DataFrame:
     """For each search query, the ten most important pages that hold all its words."""
-    index = _index(spark, folder)[0]
-    return W.search_pages(index, read_table(spark, folder, "search_queries"))
+    index, ranking = _index(spark, folder)
+    return W.search_pages(index, read_table(spark, folder, "search_queries"), ranking=ranking)
 
 
 # Saved state and published files

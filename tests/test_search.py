@@ -13,6 +13,7 @@ from linkrank.operators import words as W
 from linkrank.operators.iterate import index_graph
 from linkrank.operators.related import related_pages
 from linkrank.plans import ranking as P
+from linkrank.storage import write_scratch_table
 
 
 @pytest.mark.parametrize("paired", [0, 3, 1000])
@@ -99,6 +100,20 @@ def test_search(spark, index):
     assert set(answers) == {1, 2, 3, 7, 8}
 
 
+def test_search_lists_no_more_than_the_first_matches(spark, index, monkeypatch):
+    written = {}
+
+    def write(df, name):
+        written[name] = write_scratch_table(df, name)
+        return written[name]
+
+    monkeypatch.setattr(W, "write_scratch_table", write)
+    rows = [(i, f"common n{i:02}" if i else "common") for i in range(9)]
+    got = W.search_pages(index[0], spark.createDataFrame(rows, "query_id long, query string"), k=3)
+    assert sorted((r.query_id, r.matches) for r in got.where("position = 1").collect()) == [(0, 52)] + [(i, 1) for i in range(1, 9)]
+    assert written["matching-pages"].count() == 9
+
+
 def test_links_follow_redirects(spark):
     def page(title, *links):
         return f"<title>{title}</title>" + "".join(f"[[{x}]]" for x in links)

@@ -276,7 +276,7 @@ def write_round_states(
     damping: float = DAMPING,
     base: float = BASE,
 ) -> list[str]:
-    """Write the saved state after rounds 0..rounds as ``<folder>/round-NNNN`` text.
+    """Write the saved state after rounds 0..rounds as ``<folder>/round-NNNN`` text, compressed with gzip.
 
     Each folder holds ``page<TAB>links#####rank`` lines that
     :func:`linkrank.sources.state.read_link_graph` reads back. The link
@@ -290,7 +290,7 @@ def write_round_states(
     for k, ranks in enumerate(history):
         path = f"{folder.rstrip('/')}/round-{k:04d}"
         state = ranks.select("pid", "rank").join(lists, "pid").select("page", "links", "rank")
-        write_link_graph(state, path)
+        write_link_graph(state, path, compression="gzip")
         paths.append(path)
     return paths
 

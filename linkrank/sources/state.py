@@ -164,19 +164,22 @@ def state_lines(graph: DataFrame) -> Column:
     )
 
 
-def write_link_graph(graph: DataFrame, path: str, quarantine_path: str | None = None) -> DataFrame:
+def write_link_graph(
+    graph: DataFrame, path: str, quarantine_path: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Write ``page, links, rank`` rows as state lines; returns the set-aside pages.
 
     Pages that could not be read back unchanged are not written; they are
     returned as ``page, links, rank, reason`` and, when ``quarantine_path``
-    is given, also written there as JSON lines.
+    is given, also written there as JSON lines. ``compression`` is that of the
+    state files, such as ``gzip``; they are read back in the same way.
     """
     spark = graph.sparkSession
     require_absent(spark, path)
     if quarantine_path:
         require_absent(spark, quarantine_path)
     checked = graph.withColumn("reason", state_line_problem(F.col("page"), F.col("links")))
-    checked.where(F.col("reason").isNull()).select(state_lines(checked).alias("value")).write.text(path)
+    checked.where(F.col("reason").isNull()).select(state_lines(checked).alias("value")).write.text(path, compression=compression)
     set_aside = checked.where(F.col("reason").isNotNull())
     if quarantine_path:
         set_aside.write.json(quarantine_path)

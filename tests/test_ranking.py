@@ -254,6 +254,12 @@ def test_round_states_read_back(spark, corpus, expected):
         assert all(close(rank, want[p]) for p, (_, rank) in back.items())
 
 
+def test_round_states_are_compressed(spark, corpus):
+    paths = J.write_round_states(P.prepare(corpus), scratch_path(spark, "test-round-states"), rounds=1)
+    files = spark.read.text(paths).inputFiles()
+    assert files and all(f.endswith(".gz") for f in files)
+
+
 def test_restart_skips_a_half_written_round(spark, corpus, expected):
     _, _, want = expected
     state_dir = scratch_path(spark, "test-crash")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import words as W
 from linkrank.operators.iterate import index_graph
-from linkrank.operators.related import related_pages
+from linkrank.operators.related import _rivals, related_pages
 from linkrank.plans import ranking as P
 from linkrank.storage import write_scratch_table
 
@@ -32,6 +32,13 @@ def test_related_pages_are_exact_however_pairs_are_found(spark, paired):
     assert sorted(map(tuple, related_pages(ig, paired=paired).collect())) == sorted(want)
 
 
+def test_only_pages_that_can_still_score_high_are_compared(spark):
+    rows = [(n, n, 2, [1, 2], 0.5) for n in range(2, 302)]
+    classes = spark.createDataFrame(rows, "class long, n long, held int, large array<long>, least double")
+    met = {(r["class"], r["other"]) for r in _rivals(classes, 4).collect()}
+    assert met == {(a, b) for a in range(2, 302) for b in range(2, 302) if 2 / (a + b - 2) >= 0.5}
+
+
 TEXTS = {
     "Old": "<title>Ann</title><text>old words only</text>",
     "Ann": "<title>Ann</title><text xml:space='preserve'>The [[Tür]] &amp; THE tür2\ncafé</text> after",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from itertools import pairwise
 from pathlib import Path
@@ -82,6 +83,24 @@ def test_raking_meets_all_margins(spark):
         assert math.isclose(sum(r["tokens"] * r["weight"] for r in rows if r[m] == v), 50, rel_tol=1e-3)
 
 
+def test_each_step_of_the_weights_reads_the_cells_twice(spark, monkeypatch):
+    plans, write = [], mixing.write_scratch_table
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString().count("parquet"))
+        return write(df, name)
+
+    monkeypatch.setattr(mixing, "write_scratch_table", noted)
+    cells = spark.createDataFrame([("a", "x", "t", 3), ("b", "x", "u", 5), ("b", "y", "t", 9)], "source string, lang string, topic string, tokens long")
+    mixing.rake(cells, {m: mixing.tempered(cells, m, 0.5) for m in mixing.MARGINS}, sweeps=2)
+    assert max(plans) == 2
+
+
+def test_tokens_of_odd_texts_are_what_stands_between_white_space(odd_docs):
+    counted = mixing.add_topics(odd_docs, np.zeros((512, 1))).select("text", "tokens").collect()
+    assert [r["tokens"] for r in counted] == [len(re.findall(r"[^\x20\x09-\x0D]+", r["text"] or "")) for r in counted]
+
+
 def test_mixing_meets_the_share_of_the_smallest_source(spark):
     sizes = {"big": 330, **{f"s{i}": 33 for i in range(20)}, "small": 1}
     rows = [(i, source, "en", "some words") for i, source in enumerate(s for s, n in sizes.items() for _ in range(n))]

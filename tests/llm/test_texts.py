@@ -56,6 +56,21 @@ def test_toxicity_learns_pairs_whose_words_tell_nothing_alone(spark):
     assert tested.where((F.col("score") >= 0.5) == (F.col("label") == 1)).count() >= 390
 
 
+def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch):
+    """Each insult stands in few texts, so a machine that saw only some of the texts would miss insults."""
+    insults = [f"grumble{a}{b}" for a in "bcdfghjklm" for b in "aeiou"]
+    rows = [(i, f"some plain words {i} {insults[i // 2 % 50] if i % 2 else 'friend'}", i % 2) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    monkeypatch.setattr(toxicity, "BLOCK", 400)
+    read = []
+    fit = toxicity._fit_blocks
+    monkeypatch.setattr(toxicity, "_fit_blocks", lambda blocks, *rest: read.extend(blocks.collect()) or fit(blocks, *rest))
+    machine = toxicity.train(docs, docs)
+    assert len(read) == 4 and sum(len(r["labels"]) for r in read) == 1500
+    asked = spark.createDataFrame([(i, f"you {w}") for i, w in enumerate(insults)] + [(99, "you friend")], "doc_id long, text string")
+    assert {r["doc_id"] for r in toxicity.score(asked, machine).collect() if r["score"] < 0.5} == {99}
+
+
 def test_binomial_tail_is_exact(spark):
     rows = spark.createDataFrame([(0, 50), (3, 200), (9, 1000)], "k long, n long")
     for r in rows.withColumn("p", quality_rules.log_binomial_tail(F.col("k"), F.col("n"), 0.02)).collect():

@@ -188,6 +188,20 @@ def test_domain_scores_count_every_word_and_pair(spark, monkeypatch):
             assert math.isclose(got[i]["target_loss"], loss(text, 1), rel_tol=1e-5)
 
 
+def test_domain_models_of_many_words_are_joined_instead_of_broadcast(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"the w{i} and w{i % 7} end", i % 3 == 0) for i in range(50)], "doc_id long, text string, target boolean")
+    hints = []
+    broadcast = F.broadcast
+    monkeypatch.setattr(domain_scores.F, "broadcast", lambda table: hints.append(table) or broadcast(table))
+    entries = {}
+    most = domain_scores.BROADCAST_ROWS
+    for rows in (most, 52):
+        monkeypatch.setattr(domain_scores, "BROADCAST_ROWS", rows)
+        entries[rows] = sorted(domain_scores.train(docs).entries.collect())
+        assert len(hints) == 2
+    assert entries[52] == entries[most]
+
+
 def test_licences_are_found_despite_their_dress(spark, odd_docs):
     text = "Copyright (c) 2020 A. Body\nRELEASED under the “MIT”  licence!"
     docs = spark.createDataFrame([(1, text), (2, "Released under the moon."), (3, None)], "doc_id long, text string")

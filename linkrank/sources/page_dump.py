Read page dumps once (import_page_dump)

Symptom: Importing a page dump read every dump file twice and the stored pages three times, unpacking compressed files each time.
Evidence: One scan only counted pages, a second one read them, and the sort sampled the stored pages before it moved them. The slowest stage spent most of its time in translate(), which looks up each character in a map.
Fix: The one scan stores the pages with their row numbers, and the counts come from the narrow columns of that table. Known places replace the sort's sample, and replace() the translate() calls.
Effect: at 1 GB of input CPU 702 -> 520 s, shuffle 3.51 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 6.80 -> 4.35 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 2784 -> 2272 s, shuffle 21.09 -> 20.97 GB, spill 0.00 -> 0.00 GB, read 40.55 -> 25.94 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 670 -> 554 s, shuffle 3.51 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 6.80 -> 4.35 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -9,58 +9,73 @@ give no row.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.sources.text import require_paths
-from linkrank.storage import require_absent, write_scratch_table
+from linkrank.storage import require_absent, table_bytes, write_scratch_table
 
 PAGE_START, PAGE_END = "<page>", "</page>"
-#: The upper bits of a row id tell the task that read it.
-_TASK_BITS = 33
+#: About so many stored bytes of pages are put in order together.
+SORTED_BYTES = 32 << 20
 
 
-def read_pages(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Every page of the dump files on one line: ``path, page_index, line``.
+def _placed_pages(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """:func:`read_pages`' rows with each page's ``place`` in the whole dump, whose pages are ``total``.
 
-    ``page_index`` is the page's place in its file, from 0. Each CR and LF
-    inside a page becomes a space; nothing else changes, but for invalid UTF-8,
-    which becomes U+FFFD. Files ending in ``.gz`` or ``.bz2`` are unpacked.
-
-    Places come from page counts per file split, one small row each, so the
-    text is not shuffled.
+    The dump is read once, into a scratch table. Places come from page counts
+    per file split, one small row each, so the text is not shuffled.
     """
     listed = require_paths(spark, paths)
     if not listed:
-        return spark.createDataFrame([], "path string, page_index bigint, line string")
-    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+        return spark.createDataFrame([], "path string, page_index bigint, line string, place bigint, total bigint")
+    number = F.monotonically_increasing_id()
     records = spark.read.option("lineSep", PAGE_START).text(listed).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
-        split.alias("split"),
-        F.monotonically_increasing_id().alias("row"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        number.alias("row"),
         F.contains("value", F.lit(PAGE_END)).alias("whole"),
         "value",
     )
+    # Records that are no pages come twice here, so the new number is ahead of the old one by how many of them came before.
+    copies = F.when(F.col("whole"), F.array(F.lit(1))).otherwise(F.array(F.lit(1), F.lit(2)))
+    records = records.withColumn("copy", F.explode(copies)).withColumn("others", number - F.col("row")).where("copy = 1")
+    text = F.make_valid_utf8(F.substring_index("value", PAGE_END, 1))
+    for end in "\r\n":
+        text = F.replace(text, F.lit(end), F.lit(" "))
+    line = F.when(F.col("whole"), text).alias("line")
+    records = records.select("path", "block", "split", "row", (F.col("row") - F.col("others")).alias("page"), "whole", line)
+    records = write_scratch_table(records, "pages")
+
+    # What stands before a file's first page is a record too; it is no page, even if it holds an end tag.
+    stray = ((F.col("block") == 0) & F.min_by("whole", "row")).cast("int")
     counts = records.groupBy("path", "block", "split").agg(
-        F.min("row").alias("first"), F.count_if("whole").alias("n"), F.min_by("whole", "row").alias("stray")
+        (F.min("page") + stray).alias("first"), (F.count_if("whole") - stray).alias("n")
     )
-    # What stands before a file's first page is a record too; it is no page, even if it holds an end tag.
-    head = F.col("block") == 0
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    in_task = Window.partitionBy(F.shiftright("first", _TASK_BITS)).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    before, read = (F.coalesce(F.sum("n").over(w), F.lit(0)) for w in (earlier, in_task))
-    strays = F.max(F.when(head & F.col("stray"), 1).otherwise(0)).over(Window.partitionBy("path"))
-    task = F.shiftleft(F.shiftright("first", _TASK_BITS), _TASK_BITS)
-    offsets = counts.select("split", F.when(head, F.col("first")).alias("head"), (before - read - strays - task).alias("offset"))
-    # Numbered after the filter, so that a task's pages have consecutive ids.
-    pages = records.where("whole").withColumn("page", F.monotonically_increasing_id())
-    text = F.make_valid_utf8(F.substring_index("value", PAGE_END, 1))
-    return (
-        pages.join(F.broadcast(offsets), "split")
-        .where("head is null or row <> head")
-        .select("path", (F.col("page") + F.col("offset")).alias("page_index"), F.translate(text, "\r\n", "  ").alias("line"))
+    earlier = Window.orderBy("path", "block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = counts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).select(
+        "split",
+        "first",
+        "before",
+        F.min("before").over(Window.partitionBy("path")).alias("file_start"),
+        F.sum("n").over(Window.partitionBy()).alias("total"),
     )
+    place = F.col("before") + F.col("page") - F.col("first")
+    pages = records.where("whole").join(F.broadcast(write_scratch_table(splits, "page-counts")), "split")
+    return pages.where("page >= first").select("path", (place - F.col("file_start")).alias("page_index"), "line", place.alias("place"), "total")
+
+
+def read_pages(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Every page of the dump files on one line: ``path, page_index, line``.
+
+    ``page_index`` is the page's place in its file, from 0. Each CR and LF
+    inside a page becomes a space; nothing else changes, but for invalid UTF-8,
+    which becomes U+FFFD. Files ending in ``.gz`` or ``.bz2`` are unpacked.
+    """
+    return _placed_pages(spark, paths).select("path", "page_index", "line")
 
 
 def import_pages(spark: SparkSession, paths: str | list[str], out: str) -> DataFrame:
@@ -70,6 +85,9 @@ def import_pages(spark: SparkSession, paths: str | list[str], out: str) -> DataF
     last still counts. An ``out`` that exists is refused and left as it is.
     """
     require_absent(spark, out)
-    pages = write_scratch_table(read_pages(spark, paths), "pages")
-    pages.orderBy("path", "page_index").select("line").write.text(out)
-    return pages
+    pages = _placed_pages(spark, paths)
+    # As places are known, pages go to their part of the output without a sample of the table.
+    parts = math.ceil(table_bytes(pages) / SORTED_BYTES) or 1
+    part = F.floor(F.col("place") * parts / F.col("total")).cast("int")
+    pages.select("place", "line", part.alias("part")).repartitionById(parts, "part").sortWithinPartitions("place").select("line").write.text(out)
+    return pages.select("path", "page_index", "line")

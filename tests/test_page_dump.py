@@ -72,3 +72,29 @@ def test_output_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "out" / "kept").read_text() == "kept"
     with pytest.raises(FileNotFoundError):
         read_pages(spark, str(tmp_path / "missing"))
+
+
+def test_dump_is_read_once(spark, tmp_path):
+    (tmp_path / "x.xml").write_text("<page>a</page><page>b</page>")
+    plan = read_pages(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan
+    assert "FileScan text" not in plan
+
+
+def test_output_keeps_the_order_of_the_dump(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("linkrank.sources.page_dump.SORTED_BYTES", 1000)
+    (tmp_path / "in").mkdir()
+    texts = {name: "".join(f"<page>{name}{i}</page>" for i in range(n)) for name, n in (("b", 70), ("a", 30), ("c", 1))}
+    for name, text in texts.items():
+        (tmp_path / "in" / name).write_text("</page>" * (name == "a") + text + "<page>cut")
+    import_pages(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    parts = sorted((tmp_path / "out").glob("part-*"))
+    assert len(parts) > 1
+    assert "".join(p.read_text() for p in parts).split() == [line for name in "abc" for line in _model(texts[name])]
+
+
+def test_dump_without_pages(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "x.xml").write_text("<siteinfo/>")
+    assert import_pages(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == 0
+    assert spark.read.text(str(tmp_path / "out")).count() == 0

Sort only the small hashes of short texts (op11_fingerprints)

Symptom: Fingerprints took 493 CPU seconds per GB, 379 of them in Python.
Evidence: A profile showed half of that time in a two-key sort. Texts under about 1,500 characters have few hashes below the limit, so all their hashes were sorted to find the smallest 48. The arrays of a million values also did not fit the CPU cache.
Fix: For short texts the limit now rises step by step, and only hashes below it are sorted, with numpy's faster single-key sorts. Texts are hashed in pieces of 65,536 characters. Fingerprints are the same.
Effect: at 0.6 GB of input CPU 535 -> 419 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 41 -> 28 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4302 -> 2688 s, shuffle 6.83 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 56 -> 30 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 456 -> 244 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -26,7 +26,7 @@ WINDOW = 12
 SCALE, LEAST = 32, 48
 #: Hashes are 63 bits long, so that they are positive numbers everywhere.
 LIMIT = (1 << 63) // SCALE
-_PIECE = 1 << 20
+_PIECE = 1 << 16
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -38,7 +38,10 @@ def _powers(step: int) -> np.ndarray:
 
 
 def _distinct(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((hashes, rows))
+    order = np.argsort(hashes)
+    # Numpy's stable sort is fastest on small integer types.
+    small = rows[order].astype(np.min_scalar_type(rows.max(initial=0)))
+    order = order[np.argsort(small, kind="stable")]
     rows, hashes = rows[order], hashes[order]
     new = np.ones(len(rows), bool)
     new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
@@ -46,16 +49,26 @@ def _distinct(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _smallest(rows: np.ndarray, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per row, the distinct hashes below the limit, and the smallest ones in any case."""
-    low = hashes < LIMIT
-    some_rows, some = _distinct(rows[low], hashes[low])
-    few = np.bincount(some_rows, minlength=n) < LEAST
-    all_rows, every = _distinct(rows[few[rows]], hashes[few[rows]])
-    least = np.arange(len(all_rows)) - np.searchsorted(all_rows, all_rows) < LEAST
-    rest = ~few[some_rows]
-    rows = np.concatenate([some_rows[rest], all_rows[least]])
+    """Per row, the distinct hashes below the limit, and the smallest ones in any case.
+
+    Only hashes below the limit are sorted. For rows with too few of them the
+    limit rises, so that even short texts have few hashes to sort.
+    """
+    found, limit = [], LIMIT
+    while len(rows):
+        low = hashes < limit if limit < 1 << 63 else slice(None)
+        some_rows, some = _distinct(rows[low], hashes[low])
+        few = np.bincount(some_rows, minlength=n) < (LEAST if limit < 1 << 63 else 0)
+        place = np.arange(len(some_rows)) - np.searchsorted(some_rows, some_rows)
+        kept = ~few[some_rows] & ((some < LIMIT) | (place < LEAST))
+        found.append((some_rows[kept], some[kept]))
+        left = few[rows]
+        rows, hashes, limit = rows[left], hashes[left], limit * 4
+    if not found:
+        return rows, hashes
+    rows, hashes = map(np.concatenate, zip(*found, strict=True))
     order = np.argsort(rows, kind="stable")
-    return rows[order], np.concatenate([some[rest], every[least]])[order]
+    return rows[order], hashes[order]
 
 
 def _sketches(column: pa.Array) -> pa.ListArray:
@@ -70,10 +83,10 @@ def _sketches(column: pa.Array) -> pa.ListArray:
         values = mix(codes[before:stop].astype(np.uint64) + np.uint64(1)) * powers[: stop - before]
         sums = np.concatenate([[np.uint64(0)], np.cumsum(values)])
         # A sequence ends at every code point, and begins in the same text.
-        at = np.arange(start, stop)
-        rows = np.repeat(np.arange(len(column)), np.diff(np.clip(bounds, start, stop)))
-        first = np.maximum(at - WINDOW + 1, bounds[rows])
-        hashes = (sums[at + 1 - before] - sums[first - before]) * inverse[at - before]
+        held = np.diff(np.clip(bounds, start, stop))
+        first = np.maximum(np.arange(start, stop) - WINDOW + 1, np.repeat(bounds[:-1], held))
+        hashes = (sums[start + 1 - before :] - sums[first - before]) * inverse[start - before : stop - before]
+        rows = np.repeat(np.arange(len(column)), held)
         found.append(_smallest(rows, (mix(hashes) >> np.uint64(1)).astype(np.int64), len(column)))
     rows, hashes = _smallest(*map(np.concatenate, zip(*found, strict=True)), len(column))
     ends = np.searchsorted(rows, np.arange(len(column) + 1)).astype(np.int32)

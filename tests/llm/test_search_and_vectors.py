@@ -97,6 +97,21 @@ def test_sketches_merge_and_do_not_depend_on_pieces(spark, monkeypatch):
     scaled_sketches._powers.cache_clear()
 
 
+def test_sketches_sort_few_hashes_of_short_texts(monkeypatch):
+    draw = np.random.default_rng(5)
+    texts = ["".join(map(chr, draw.integers(97, 123, n))) for n in (0, 1, 30, 200, *[900] * 300, 4000, 90_000)]
+    column = _texts([*texts, "ab" * 700, "", texts[4]])
+    asked, distinct = [], scaled_sketches._distinct
+    monkeypatch.setattr(scaled_sketches, "_distinct", lambda rows, hashes: asked.append(len(rows)) or distinct(rows, hashes))
+    got = scaled_sketches._sketches(column).to_pylist()
+    assert sum(asked) < sum(map(len, column.to_pylist())) / 4
+    least = scaled_sketches.LEAST
+    monkeypatch.setattr(scaled_sketches, "LEAST", 1 << 40)
+    for some, every in zip(got, scaled_sketches._sketches(column).to_pylist(), strict=True):
+        low = [h for h in every if h < scaled_sketches.LIMIT]
+        assert some == (low if len(low) >= least else every[:least])
+
+
 def _texts(texts):
     import pyarrow as pa
 

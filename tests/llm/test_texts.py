@@ -71,6 +71,17 @@ def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch):
     assert {r["doc_id"] for r in toxicity.score(asked, machine).collect() if r["score"] < 0.5} == {99}
 
 
+def test_toxicity_averages_a_row_for_each_term(spark, monkeypatch):
+    rows = [(i, f"some plain words {i}" + (" you grumblehead" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    mapped, plain = [], type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda *args: mapped.append(plain(*args)) or mapped[-1])
+    machine = toxicity.train(docs, docs)
+    fitted = {r[0]: r[1:] for r in mapped[-1].collect()}
+    assert sorted(fitted) == list(range(1 + len(machine.slots)))
+    assert math.isclose(fitted[0][0], machine.bias, abs_tol=1e-15)
+
+
 def test_binomial_tail_is_exact(spark):
     rows = spark.createDataFrame([(0, 50), (3, 200), (9, 1000)], "k long, n long")
     for r in rows.withColumn("p", quality_rules.log_binomial_tail(F.col("k"), F.col("n"), 0.02)).collect():

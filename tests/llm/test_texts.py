@@ -82,6 +82,18 @@ def test_toxicity_averages_a_row_for_each_term(spark, monkeypatch):
     assert math.isclose(fitted[0][0], machine.bias, abs_tol=1e-15)
 
 
+def test_toxicity_joins_many_labels_once(spark, monkeypatch):
+    rows = [(i % 290, f"some plain words {i}" + (" you grumblehead" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(300)]
+    docs = spark.createDataFrame([*rows, (None, "you", 1), (300, None, 0)], "doc_id long, text string, label int")
+    small = toxicity.train(docs, docs)
+    monkeypatch.setattr(toxicity, "BROADCAST_ROWS", 10)
+    read, count = [], toxicity._common_terms
+    monkeypatch.setattr(toxicity, "_common_terms", lambda labelled: read.append(labelled) or count(labelled))
+    large = toxicity.train(docs, docs)
+    assert "Join" not in read[0]._jdf.queryExecution().executedPlan().toString()
+    assert large.slots.tolist() == small.slots.tolist()
+
+
 def test_binomial_tail_is_exact(spark):
     rows = spark.createDataFrame([(0, 50), (3, 200), (9, 1000)], "k long, n long")
     for r in rows.withColumn("p", quality_rules.log_binomial_tail(F.col("k"), F.col("n"), 0.02)).collect():
